@@ -61,7 +61,10 @@ def work_root(spark: SparkSession) -> str:
     a cluster) hosts it and becomes the checkpoint folder as well.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    # The configured folder, not the per-application sub-folder Spark adds to
+    # it, so artefacts saved by one application are found by the next.
+    root = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None) \
+        or sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_requestscope_checkpoints"
         sc.setCheckpointDir(root)

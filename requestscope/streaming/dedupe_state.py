@@ -1,0 +1,41 @@
+"""Per-request state of the stream deduplication, shipped to Python workers by value.
+
+The module is registered with cloudpickle so executors need no installed
+copy of the package to run it.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+WINDOW_MICROS = 10 * 60 * 1_000_000
+DROP_COLUMNS = ("_micros", "_event_ts")
+
+
+def dedupe_group(key, batches, state):
+    """Keep a message unless an equal one arrived at most 10 minutes before it.
+
+    The state is the arrival time (microseconds) of the key's latest message,
+    kept or dropped; it expires 10 minutes after that arrival.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    last = state.get[0] if state.exists else None
+    for pdf in batches:
+        pdf = pdf.sort_values("_micros", kind="stable")
+        keep = []
+        for micros in pdf["_micros"].tolist():
+            keep.append(last is None or micros - last > WINDOW_MICROS)
+            last = micros
+        kept = pdf[keep]
+        if len(kept):
+            yield kept.drop(columns=[c for c in DROP_COLUMNS if c in kept.columns])
+    if last is not None:
+        state.update((last,))
+        state.setTimeoutTimestamp(int(last // 1000) + WINDOW_MICROS // 1000)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
