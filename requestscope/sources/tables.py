@@ -65,18 +65,17 @@ def read_request_export(spark: SparkSession, path: str) -> DataFrame:
 def read_request_export_csv(spark: SparkSession, paths, recursive: bool = True) -> DataFrame:
     """Raw request export CSV files with a header row.
 
-    Every field is read as text and bound by header name; quoted fields may
-    hold quotes and newlines and still form one row.  Exports of the
-    prediction log lack the response columns, which are added as null.
+    Every field is read as text (no type inference) under the names in the
+    header, then bound by name to the fixed schema; quoted fields may hold
+    quotes and newlines and still form one row.  Exports of the prediction
+    log lack the response columns, which are added as null.
     """
     reader = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').option("quote", '"')
-              .option("enforceSchema", False).option("mode", "PERMISSIVE")
-              .option("nullValue", None))
+              .option("escape", '"').option("quote", '"').option("inferSchema", False)
+              .option("mode", "PERMISSIVE"))
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
-    raw = reader.schema(struct_of([(n, "string") for n, _ in REQUEST_EXPORT_COLUMNS])).csv(paths)
-    return conform(raw, REQUEST_EXPORT_COLUMNS, fill_missing=True)
+    return conform(reader.csv(paths), REQUEST_EXPORT_COLUMNS, fill_missing=True)
 
 
 def read_request_events(spark: SparkSession, path: str) -> DataFrame:
