@@ -33,6 +33,9 @@ def salted_lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], w
     are row columns hashed to pick a salt for rows of hot keys.
     """
     keys = list(keys)
+    # The table is an aggregate, far smaller than the rows: keep it so the
+    # size check below and the join do not both recompute it.
+    table = table.persist()
     total = table.agg(F.sum(weight_col)).first()[0] or 0
     threshold = max(total * hot_share, 1)
     hot_keys = table.where(F.col(weight_col) > threshold).select(*keys).withColumn(_HOT, F.lit(True))

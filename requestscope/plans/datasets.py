@@ -18,7 +18,8 @@ from requestscope.functions import features as FT
 from requestscope.functions import text as T
 from requestscope.functions.timeparse import parse_client_time
 from requestscope.operators.ranking import hash_row_number
-from requestscope.operators.reputation import attach_hourly_frequency, attach_ip_reputation, ip_reputation
+from requestscope.operators.reputation import (attach_hourly_frequency, attach_ip_reputation, ip_hourly_counts,
+                                               ip_reputation)
 from requestscope.operators.traffic import endpoint_features, endpoint_signature_flags
 from requestscope.session import list_dir, path_exists, write_marker
 from requestscope.sources.cleaning import coerce_timestamps, drop_duplicate_requests, require_and_fill
@@ -65,14 +66,14 @@ def featurize(clean: DataFrame, group_cols: Sequence[str] = (), extra_cols: Sequ
         rows = rows.withColumn("_gip", F.when(F.col("ip").isNotNull(),
                                               F.to_json(F.struct(*group_cols, F.col("ip")))))
         base = rows.withColumnRenamed("ip", "_raw_ip").withColumnRenamed("_gip", "ip")
-        profile = ip_reputation(base)
-        rows = attach_ip_reputation(base, profile, spread)
-        rows = attach_hourly_frequency(rows, spread)
+        hourly = ip_hourly_counts(base)
+        rows = attach_ip_reputation(base, ip_reputation(base), spread)
+        rows = attach_hourly_frequency(rows, spread, counts=hourly)
         rows = rows.drop("ip").withColumnRenamed("_raw_ip", "ip")
     else:
-        profile = ip_reputation(rows)
-        rows = attach_ip_reputation(rows, profile, spread)
-        rows = attach_hourly_frequency(rows, spread)
+        hourly = ip_hourly_counts(rows)
+        rows = attach_ip_reputation(rows, ip_reputation(rows), spread)
+        rows = attach_hourly_frequency(rows, spread, counts=hourly)
     rows = rows.withColumn("label", FT.label_encoded(F.col("label")))
     out_cols = [*group_cols, "id"] + [F.col(c) for c in FT.CANDIDATE_FEATURES] + ["label", *extra_cols]
     return rows.select(*out_cols)

@@ -35,8 +35,16 @@ MODEL_SCORE_COLUMNS = (("id", "bigint"), ("model", "string"), ("score", "double"
                        ("scored_at", "timestamp_ntz"))
 
 
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+    "map<string,string>": T.MapType(T.StringType(), T.StringType()),
+}
+
+
 def struct_of(columns) -> T.StructType:
-    return T.StructType([T.StructField(n, T._parse_datatype_string(t), True) for n, t in columns])
+    """A StructType from (name, type name) pairs; needs no running session."""
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in columns])
 
 
 def conform(df: DataFrame, columns, fill_missing: bool = False) -> DataFrame:
