@@ -44,3 +44,8 @@ def parse_access_time(col: Column) -> Column:
                              + F.regexp_extract(col, ACCESS_TIME_PATTERN, 7).cast("int"))
     utc = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(col.rlike(ACCESS_TIME_PATTERN) & (month_index > 0), utc)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

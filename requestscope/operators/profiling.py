@@ -227,8 +227,7 @@ def time_coverage(log: DataFrame, ts_col: str = "ts") -> DataFrame:
         F.min(ts_col).alias("first_ts"), F.max(ts_col).alias("last_ts"),
         F.count_if(F.col(ts_col).isNull()).cast("bigint").alias("n_unparsed"),
         F.min("created_at").alias("first_created"), F.max("created_at").alias("last_created"),
-    ).withColumn("span_seconds", (F.unix_micros(F.col("last_ts").cast("timestamp"))
-                                  - F.unix_micros(F.col("first_ts").cast("timestamp"))) / 1e6) \
+    ).withColumn("span_seconds", F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("last_ts")) / 1e6) \
      .select("first_ts", "last_ts", "span_seconds", "n_unparsed", "first_created", "last_created")
 
 

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from requestscope.functions.timeparse import ntz_literal
+
 DEFAULT_PAGE_SIZE = 50
 MAX_PAGE_SIZE = 200
 
@@ -38,10 +40,10 @@ def date_range_filter(df: DataFrame, date_from=None, date_to=None, col: str = "c
     ts = F.col(col)
     if not _unset(date_from):
         start = dt.datetime.combine(_as_date(date_from), dt.time())
-        df = df.where(ts >= F.lit(start).cast("timestamp_ntz"))
+        df = df.where(ts >= ntz_literal(start))
     if not _unset(date_to):
         end = dt.datetime.combine(_as_date(date_to) + dt.timedelta(days=1), dt.time())
-        df = df.where(ts < F.lit(end).cast("timestamp_ntz"))
+        df = df.where(ts < ntz_literal(end))
     return df
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestscope.functions import text as T
+from requestscope.functions.timeparse import ntz_literal
 
 ROLLING_ROWS = 10
 SPIKE_Z = 3.0
@@ -31,12 +32,11 @@ def minute_spine(spark, first: dt.datetime, last: dt.datetime) -> DataFrame:
     """Every minute from ``first`` to ``last`` inclusive (both minute-aligned)."""
     days = (last.date() - first.date()).days + 1
     day0 = dt.datetime.combine(first.date(), dt.time())
-    spine = (spark.range(days).select((F.lit(day0).cast("timestamp_ntz")
+    spine = (spark.range(days).select((ntz_literal(day0)
                                        + F.make_dt_interval(F.col("id").cast("int"))).alias("_day"))
              .select(F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("_m"), "_day")
              .select((F.col("_day") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("_m"))).alias("minute")))
-    return spine.where(F.col("minute").between(F.lit(first).cast("timestamp_ntz"),
-                                               F.lit(last).cast("timestamp_ntz")))
+    return spine.where(F.col("minute").between(ntz_literal(first), ntz_literal(last)))
 
 
 def requests_per_minute(rows: DataFrame, ts_col: str = "time") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from requestscope.functions import features as FT
 from requestscope.functions import text as T
-from requestscope.functions.timeparse import parse_client_time
+from requestscope.functions.timeparse import ntz_literal, parse_client_time
 from requestscope.operators.ranking import hash_row_number
 from requestscope.operators.reputation import (attach_hourly_frequency, attach_ip_reputation, ip_hourly_counts,
                                                ip_reputation)
@@ -187,7 +187,7 @@ def record_predictions(records: DataFrame, existing_log: DataFrame, log_path: st
         "source_id", "timestamp", "ip", "method", "path", "query", "body", "headers", "prediction",
         F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("attack_type"),
         F.lit(None).cast("double").alias("attack_confidence"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        ntz_literal(now).alias("created_at"))
     accepted.withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy("day").parquet(log_path)
     rejected = records.where(~ok).withColumn("reason", reason)
     rejected.write.mode("append").parquet(quarantine_path)

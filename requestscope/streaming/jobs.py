@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from requestscope.functions.timeparse import ntz_literal
 from requestscope.operators.corrections import VALID_LABELS, apply_label_corrections
 from requestscope.operators.traffic import SPIKE_Z, rolling_zscores, minute_spine
 from requestscope.streaming.core import latest_versions, versioned_batches
@@ -98,8 +99,8 @@ def start_traffic_spike_alerts(events: DataFrame, sink: str, checkpoint: str, av
         z = rolling_zscores(dense.select("minute", F.col("requests").cast("bigint").alias("requests")))
         # The first minute of the whole series has no baseline: keep it null
         # unless ten real minutes precede a row.
-        ten_before = F.col("minute") >= F.lit(first + dt.timedelta(minutes=10)).cast("timestamp_ntz")
-        states = z.where(F.col("minute") >= F.lit(changed).cast("timestamp_ntz")).select(
+        ten_before = F.col("minute") >= ntz_literal(first + dt.timedelta(minutes=10))
+        states = z.where(F.col("minute") >= ntz_literal(changed)).select(
             "minute", "requests", F.when(ten_before, F.col("baseline_z")).alias("baseline_z"))
         states = states.withColumn("alert", F.coalesce(F.col("baseline_z") > SPIKE_Z, F.lit(False)))
         states.write.mode("overwrite").parquet(f"{alerts_sink}/batch_id={batch_id}")
