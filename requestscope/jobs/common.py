@@ -13,12 +13,21 @@ from requestscope.sources.cleaning import clean_requests
 from requestscope.sources.waf_audit import parse_audit_records
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a source with fewer splits than cores before regex- and JSON-heavy
+    projections.  Large inputs already have many splits and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_prediction_log(spark, table_path(tables_dir, "prediction_log"))
+    return spread_for_cpu(tables.read_prediction_log(spark, table_path(tables_dir, "prediction_log")))
 
 
 def request_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_request_export(spark, table_path(tables_dir, "request_export"))
+    return spread_for_cpu(tables.read_request_export(spark, table_path(tables_dir, "request_export")))
 
 
 def request_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def access_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_access_lines(spark.read.parquet(table_path(tables_dir, "access_lines")))
+    return parse_access_lines(spread_for_cpu(spark.read.parquet(table_path(tables_dir, "access_lines"))))
 
 
 def waf_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

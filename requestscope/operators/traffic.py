@@ -41,7 +41,8 @@ def minute_spine(spark, first: dt.datetime, last: dt.datetime) -> DataFrame:
 
 def requests_per_minute(rows: DataFrame, ts_col: str = "time") -> DataFrame:
     """Counts per minute from the first to the last minute, empty minutes as 0."""
-    counts = minute_counts(rows, ts_col)
+    # One row per minute: small, and read twice (bounds, then the join).
+    counts = minute_counts(rows, ts_col).persist()
     bounds = counts.agg(F.min("minute"), F.max("minute")).first()
     if bounds[0] is None:
         return counts.limit(0)
@@ -66,7 +67,8 @@ def rolling_zscores(series: DataFrame, value_col: str = "requests", rows: int =
     """z over the ``rows`` rows ending at each minute (itself included), and
     ``baseline_z`` over the ``rows`` rows before it.  The series must be dense
     (one row per minute)."""
-    grouped = _with_day_context(series, rows)
+    # The dense series (one row per minute) feeds both halves of the union.
+    grouped = _with_day_context(series.persist(), rows)
     order = Window.partitionBy("_grp").orderBy("minute")
     cur = order.rowsBetween(-(rows - 1), 0)
     prev = order.rowsBetween(-rows, -1)
