@@ -1,7 +1,7 @@
 """Feature preparation: loading, sanitising, z-scoring and ANOVA selection.
 
 Statistics are one aggregate over the table (or per class for ANOVA); the
-few numbers that come back (features x classes) are all the driver sees.
+few numbers that come back (features x classes) are all the Spark driver sees.
 Scaling is expressed as a ``SQLTransformer`` so it is saved inside the
 model pipeline and applied identically at scoring time.
 """

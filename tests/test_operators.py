@@ -59,7 +59,7 @@ def test_auc_matches_pairwise_count_with_ties(spark):
     assert all(a.tpr <= b.tpr and a.fpr <= b.fpr for a, b in zip(curve, curve[1:]))
 
 
-def test_binary_metrics_reference_counts(spark):
+def test_binary_metrics_known_confusion_counts(spark):
     rows = [(1, 1)] * 581 + [(0, 1)] * 7 + [(1, 0)] * 44 + [(0, 0)] * 651
     scored = spark.createDataFrame([(i, "m", lab, pre, float(pre)) for i, (lab, pre) in enumerate(rows)],
                                    "id long, model string, label int, prediction int, score double")
