@@ -38,8 +38,9 @@ COMPARE_COST = 4
 _DEALT = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("set_ids", T.ArrayType(T.LongType())),
                        T.StructField("sizes", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
                        T.StructField("prints", T.ArrayType(T.IntegerType()))])
-_SHARED = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("n", T.IntegerType()),
-                        T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("found_in", T.ArrayType(T.IntegerType()))])
+_PARTS = T.StructType([T.StructField("part", T.IntegerType()), *_DEALT.fields, T.StructField("found_in", T.ArrayType(T.IntegerType()))])
+_SETS = T.StructType([T.StructField("set_id", T.LongType()), T.StructField("n", T.IntegerType()),
+                      T.StructField("shingles", T.ArrayType(T.LongType())), T.StructField("found_in", T.ArrayType(T.IntegerType()))])
 _LINKS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
@@ -114,22 +115,49 @@ def _deal(buckets: int):
     return deal
 
 
-def _keep_shared(table: pa.Table) -> pa.Table:
-    """The shingles of one bucket that two or more sets have, set by set, with the number of those sets."""
+def _keep_shared(parts: int):
+    """Keeps the shingles of one bucket that two or more sets have, with the number of those sets."""
+    def keep(table: pa.Table) -> pa.Table:
+        ids, place = np.unique(_flat(table["set_ids"]), return_inverse=True)
+        sizes = np.zeros(len(ids), np.int32)
+        sizes[place] = _flat(table["sizes"])
+        owner = np.repeat(place, _flat(table["counts"])).astype(np.uint64)
+        pairs = np.unique(_flat(table["prints"]).view(np.uint32).astype(np.uint64) << np.uint64(32) | owner)
+        prints = pairs >> np.uint64(32)
+        first = np.flatnonzero(np.diff(prints, prepend=np.uint64(1 << 63)))
+        found_in = np.repeat(*[np.diff(np.append(first, len(prints)))] * 2)
+        shared = found_in > 1
+        owner = (pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        part = ids % parts
+        order = np.lexsort((owner, part[owner]))
+        owner, prints, found_in = owner[order], prints[shared][order], found_in[shared][order]
+        starts = np.flatnonzero(np.diff(owner, prepend=-1))
+        own, counts = owner[starts], np.diff(np.append(starts, len(owner)))
+        used, at = np.unique(part[own], return_index=True)
+        per_part = np.diff(np.append(at, len(own)))
+        per_shingle = np.add.reduceat(counts, at) if len(at) else at
+        return pa.table([
+            pa.array(used.astype(np.int32)), pa.array(np.full(len(used), table["bucket"][0].as_py(), np.int32)),
+            _lists(ids[own], per_part), _lists(sizes[own], per_part), _lists(counts.astype(np.int32), per_part),
+            _lists(prints.astype(np.uint32).view(np.int32), per_shingle), _lists(found_in.astype(np.int32), per_shingle),
+        ], names=_PARTS.names)
+    return keep
+
+
+def _assemble(table: pa.Table) -> pa.Table:
+    """The sets of one part that share enough shingles, put together from all buckets."""
     ids, place = np.unique(_flat(table["set_ids"]), return_inverse=True)
     sizes = np.zeros(len(ids), np.int32)
     sizes[place] = _flat(table["sizes"])
-    owner = np.repeat(place, _flat(table["counts"])).astype(np.uint64)
-    pairs = np.unique(_flat(table["prints"]).view(np.uint32).astype(np.uint64) << np.uint64(32) | owner)
-    prints = pairs >> np.uint64(32)
-    _, which, found_in = np.unique(prints, return_inverse=True, return_counts=True)
-    shared = found_in[which] > 1
-    owner = (pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    order = np.argsort(owner, kind="stable")
-    names = prints[shared][order].astype(np.int64) | table["bucket"][0].as_py() << 32
-    own, counts = np.unique(owner, return_counts=True)
-    return pa.table([pa.array(ids[own]), pa.array(sizes[own]), _lists(names, counts),
-                     _lists(found_in[which][shared][order].astype(np.int32), counts)], names=_SHARED.names)
+    owner = np.repeat(place, _flat(table["counts"]))
+    enough = np.bincount(owner, minlength=len(ids)) >= _needed(sizes.astype(np.int64))
+    lengths = [len(x) for x in table["prints"]]
+    names = _flat(table["prints"]).view(np.uint32).astype(np.int64) | np.repeat(table["bucket"].to_numpy().astype(np.int64) << 32, lengths)
+    use = enough[owner]
+    owner, names, found_in = owner[use], names[use], _flat(table["found_in"])[use]
+    order = np.lexsort((names, found_in, owner))
+    return pa.table([pa.array(ids[enough]), pa.array(sizes[enough]), *[
+        _lists(x[order], np.bincount(owner, minlength=len(ids))[enough]) for x in (names, found_in)]], names=_SETS.names)
 
 
 def _needed(size):
@@ -190,13 +218,10 @@ def candidate_sets(docs: DataFrame, shingles: int) -> DataFrame:
     ``shingles`` says how many there are in all documents.  Lists go from the
     rarest shingle to the most frequent and lack those that no other set has.
     """
-    buckets = max(math.ceil(shingles / BUCKET_SHINGLES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(math.ceil(shingles / BUCKET_SHINGLES), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     dealt = docs.select("text").mapInArrow(_deal(buckets), _DEALT)
-    shared = dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_keep_shared, _SHARED)
-    zipped = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("found_in", "shingles"))))
-    whole = shared.groupBy("set_id").agg(F.first("n").alias("n"), zipped.alias("x"))
-    return whole.where(100 * F.size("x") >= SIMILAR * F.col("n")).select(
-        "set_id", "n", F.col("x.shingles").alias("shingles"), F.col("x.found_in").alias("found_in"))
+    shared = dealt.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_keep_shared(buckets), _PARTS)
+    return shared.repartition(buckets, "part").groupBy("part").applyInArrow(_assemble, _SETS)
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
