@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from requestscope.llm.storage import documents
+from requestscope.llm.storage import documents, in_small_batches
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
@@ -85,35 +86,36 @@ class WordEncoder(dict):
             tree[node] = a if a < b else b
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
-        def put(at: int, value: int) -> None:
-            node = leaves + at
-            tree[node] = value
-            while node > 1:
-                other = tree[node ^ 1]
-                node >>= 1
-                least = value if value < other else other
-                if tree[node] == least:
-                    return
-                tree[node] = value = least
-
         while tree[1] < none:
             i = tree[1] % n
             j = after[i]
             ids[i] = merges[ids[i], ids[j]][1]
             ids[j] = -1
             k = after[i] = after[j]
-            if j < n - 1:
-                put(j, none)
+            changed = [(j, none)]
             if k < n:
                 before[k] = i
                 pair = merges.get((ids[i], ids[k]))
-                put(i, pair[0] * n + i if pair else none)
+                changed.append((i, pair[0] * n + i if pair else none))
             else:
-                put(i, none)
+                changed.append((i, none))
             h = before[i]
             if h >= 0:
                 pair = merges.get((ids[h], ids[i]))
-                put(h, pair[0] * n + h if pair else none)
+                changed.append((h, pair[0] * n + h if pair else none))
+            for at, value in changed:
+                node = leaves + at
+                if at >= n - 1 or tree[node] == value:
+                    continue
+                tree[node] = value
+                while node > 1:
+                    other = tree[node ^ 1]
+                    node >>= 1
+                    if other < value:
+                        value = other
+                    if tree[node] == value:
+                        break
+                    tree[node] = value
         return [x for x in ids if x >= 0]
 
 
@@ -140,6 +142,14 @@ def is_latin(text: str) -> bool:
     return True
 
 
+def latin_pattern(pattern: str) -> str:
+    """The pattern with the characters below U+0100 in place of its classes of characters."""
+    def members(kind: str) -> str:
+        return "".join(re.escape(c) for c in map(chr, range(256)) if unicodedata.category(c)[0] == kind)
+
+    return pattern.replace(r"\p{L}", members("L")).replace(r"\p{N}", members("N")).replace(r"\s", r"\t-\r \x85\xa0")
+
+
 class TextCodec:
     """Encodes and decodes whole texts.
 
@@ -159,6 +169,7 @@ class TextCodec:
         self.library_split = pre_tokenizers.Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         self.recent = recent_letters()
         self.word = regex.compile(split["pattern"]["Regex"].replace(r"\s", white))
+        self.latin_word = re.compile(latin_pattern(split["pattern"]["Regex"]))
         self.words = WordEncoder(spec["model"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -174,7 +185,9 @@ class TextCodec:
 
     def split(self, text: str) -> list[str]:
         """Words of the text: composed characters, in lower case letter by letter (a final sigma is like any other)."""
-        if not is_latin(text) and not self.recent.isdisjoint(text):
+        if is_latin(text):
+            return self.latin_word.findall(text.lower())
+        if not self.recent.isdisjoint(text):
             return [word for word, _ in self.library_split.pre_tokenize_str(self.library.normalize_str(text))]
         return self.word.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
@@ -213,7 +226,7 @@ def decoder(path: str):
 
 def encode_texts(docs: DataFrame, path: str) -> DataFrame:
     """``doc`` (the whole row) and ``token_ids`` of its whole text."""
-    return docs.select(F.struct("*").alias("doc"), encoder(path)("text").alias("token_ids"))
+    return in_small_batches(docs).select(F.struct("*").alias("doc"), encoder(path)("text").alias("token_ids"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestscope.llm.components import connected_components
-from requestscope.llm.storage import documents, stored
+from requestscope.llm.storage import documents, in_small_batches, stored
 from requestscope.llm.words import Texts, combine, mix
 
 WIDTH = 5
@@ -253,7 +253,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     have none and are linked with nothing, not even with each other.  Null ids
     count as larger than all others.  An empty table gives no rows.
     """
-    docs = docs.select("doc_id", "text")
+    docs = in_small_batches(docs).select("doc_id", "text")
     members = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingle_set("text").alias("s"))
                      .select("doc_id", "text_hash", "s.*"), "shingle_sets")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from requestscope.llm.storage import documents
+from requestscope.llm.storage import documents, in_small_batches
 from requestscope.llm.words import mix
 
 ORDER = 4
@@ -223,7 +223,7 @@ def language(text: Column, models: Models | None) -> Column:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from the three quarters of them that are not held out."""
-    docs = documents(spark, tables_dir).withColumn(
+    docs = in_small_batches(documents(spark, tables_dir)).withColumn(
         "held_out", F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4)) == HELD_OUT)
     models = learn(docs.where(~F.col("held_out")))
     return docs.select("doc_id", "held_out", language(F.col("text"), models).alias("found")).select(

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from requestscope.llm.storage import documents, stored
-from requestscope.llm.words import Texts, between, combine, mix
+from requestscope.llm.storage import documents, in_small_batches, stored
+from requestscope.llm.words import SPACE, Texts, between, combine, mix
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -53,10 +53,7 @@ def count_words(texts: Texts) -> np.ndarray:
     starts, ends = texts.words()
     owner = texts.owner(starts)
     data = texts.data
-    solid = np.zeros(len(data) + 1, np.int8)
-    np.add.at(solid, starts, 1)
-    np.add.at(solid, ends, -1)
-    in_word = np.cumsum(solid[:-1], dtype=np.int8).astype(bool)
+    in_word = ~SPACE[data]
 
     line_starts, line_ends = texts.lines()
     spoken = between(in_word, line_starts, line_ends) > 0
@@ -113,7 +110,7 @@ def judge(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     their own.  Null and empty texts have no words and are rejected.  Equal
     texts of one group get equal verdicts.  An empty table gives no rows.
     """
-    counted = docs.select(F.struct("*").alias("doc"), word_statistics("text").alias("counts"))
+    counted = in_small_batches(docs).select(F.struct("*").alias("doc"), word_statistics("text").alias("counts"))
     words = F.col("counts.n_words")
     failed = (words < MIN_WORDS) | (F.col("counts.n_repeat_words") > MAX_REPEATED * words)
     measured = counted.withColumn("base_failed", failed)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BLOCK_BYTES = 1 << 21
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x5851F42D4C957F2D
 _CODES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _CODES.copy()
@@ -86,7 +86,7 @@ class Texts:
 
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word, in order."""
-        solid = ~_SPACE[self.data]
+        solid = ~SPACE[self.data]
         return _runs(solid, self.bounds)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
