@@ -31,14 +31,18 @@ def clean_request_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_labeled_requests(spark: SparkSession, tables_dir: str, end_day=None, days_back=None) -> DataFrame:
-    """Reviewed predictions filed per client-time day; by default every day of the log."""
+    """Reviewed predictions filed per client-time day.
+
+    ``days_back`` days up to ``end_day``, one by default; with neither given, every day of the log.
+    """
     log = C.prediction_log(spark, tables_dir)
     first, last = C.client_days(log)
+    if end_day is None and days_back is None and last is not None:
+        days_back = (last - first).days + 1
     end_day = end_day or last
     if end_day is None:
         return D.export_labeled_requests(log, "1970-01-01").drop("_ts")
-    days_back = days_back or ((end_day - first).days + 1)
-    rows = D.export_labeled_requests(log, end_day, days_back)
+    rows = D.export_labeled_requests(log, end_day, 1 if days_back is None else days_back)
     out = new_work_dir(spark, "export_labeled_requests")
     D.write_day_partitions(rows, out)
     stored = spark.read.parquet(out)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from requestscope.operators.ranking import running_totals
 
-MAX_PIVOT_VALUES = 10000
-
 
 def missing_value_profile(df: DataFrame) -> DataFrame:
     """Null count and percentage per column that has any nulls."""
@@ -54,22 +52,16 @@ def top_values(df: DataFrame, col: str, k: int = 10) -> DataFrame:
 def crosstab_counts(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     """Zero-filled pair counts for every row value x column value that occur.
 
-    The column side is pivoted, so zero cells appear without a cross join;
-    its distinct values are collected once and capped for safety.
+    The pairs that occur are counted first.  Every row value then meets every
+    column value of that small table, and pairs without a count get zero.
     """
     rows = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
-    values = [r[0] for r in rows.select(col_col).distinct().limit(MAX_PIVOT_VALUES + 1).collect()]
-    if len(values) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{col_col} has more than {MAX_PIVOT_VALUES} distinct values; swap the axes")
-    if not values:
-        return rows.select(F.col(row_col), F.col(col_col), F.lit(0).cast("bigint").alias("count")).limit(0)
-    keyed = rows.withColumn("_pv", F.col(col_col).cast("string"))
-    names = [str(v) for v in values]
-    pivoted = keyed.groupBy(row_col).pivot("_pv", names).count().fillna(0)
-    cells = F.explode(F.array(*[F.struct(F.lit(v).alias("_v"), F.col(f"`{n}`").cast("bigint").alias("count"))
-                                for v, n in zip(values, names)]))
-    return pivoted.select(row_col, cells.alias("c")).select(
-        row_col, F.col("c._v").alias(col_col), F.col("c.count").alias("count"))
+    counts = rows.groupBy(row_col, col_col).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    # One row that lists the column values.
+    columns = counts.agg(F.collect_set(col_col).alias("_values"))
+    cells = counts.select(row_col).distinct().crossJoin(F.broadcast(columns)).select(
+        row_col, F.explode("_values").alias(col_col))
+    return cells.join(counts, [row_col, col_col], "left").fillna(0, ["count"])
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

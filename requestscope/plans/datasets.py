@@ -113,7 +113,8 @@ def export_labeled_requests(log: DataFrame, end_day, days_back: int = 1) -> Data
 
 def write_day_partitions(df: DataFrame, path: str, day_col: str = "day", sort_cols=("_ts", "id")) -> None:
     """Write one partition per day; a rerun replaces only the days it holds."""
-    out = df.repartition(day_col)
+    # Days of ordinary size get one file each; adaptive execution spreads a large day over several.
+    out = df.hint("rebalance", day_col)
     present = [c for c in sort_cols if c in df.columns]
     if present:
         out = out.sortWithinPartitions(day_col, *present)
@@ -175,13 +176,16 @@ def record_predictions(records: DataFrame, existing_log: DataFrame, log_path: st
                        now: dt.datetime | None = None) -> DataFrame:
     """Validate verdict records, append accepted ones with new ids, quarantine the rest.
 
-    New ids start above the largest stored id, so they never collide.
+    New ids start above the largest id of the log and of the target, so they never collide.
     """
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     valid_pred = F.col("prediction").isin("Normal", "Attack")
     ok = F.col("timestamp").isNotNull() & F.coalesce(valid_pred, F.lit(False))
     reason = F.when(F.col("timestamp").isNull(), "null timestamp").otherwise("invalid prediction")
-    max_id = existing_log.agg(F.max("id")).first()[0] or 0
+    taken = [existing_log.select("id")]
+    if path_exists(records.sparkSession, log_path):
+        taken.append(records.sparkSession.read.parquet(log_path).select("id"))
+    max_id = max(ids.agg(F.max("id")).first()[0] or 0 for ids in taken)
     accepted = records.where(ok).select(
         (F.lit(max_id + 1) + F.monotonically_increasing_id()).cast("bigint").alias("id"),
         "source_id", "timestamp", "ip", "method", "path", "query", "body", "headers", "prediction",
