@@ -121,11 +121,15 @@ def _keep_shared(parts: int):
         ids, place = np.unique(_flat(table["set_ids"]), return_inverse=True)
         sizes = np.zeros(len(ids), np.int32)
         sizes[place] = _flat(table["sizes"])
-        owner = np.repeat(place, _flat(table["counts"])).astype(np.uint64)
-        pairs = np.unique(_flat(table["prints"]).view(np.uint32).astype(np.uint64) << np.uint64(32) | owner)
-        prints = pairs >> np.uint64(32)
-        first = np.flatnonzero(np.diff(prints, prepend=np.uint64(1 << 63)))
-        found_in = np.repeat(*[np.diff(np.append(first, len(prints)))] * 2)
+        pairs = _flat(table["prints"]).view(np.uint32).astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= np.repeat(place.astype(np.uint32), _flat(table["counts"]))
+        pairs.sort()
+        pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])]
+        prints = (pairs >> np.uint64(32)).astype(np.uint32)
+        first = np.flatnonzero(np.append(True, prints[1:] != prints[:-1]))
+        times = np.diff(np.append(first, len(prints))).astype(np.int32)
+        found_in = np.repeat(times, times)
         shared = found_in > 1
         owner = (pairs[shared] & np.uint64(0xFFFFFFFF)).astype(np.int64)
         part = ids % parts
