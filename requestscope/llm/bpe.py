@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from requestscope.llm.storage import documents, in_small_batches
+from requestscope.llm.words import is_latin
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
@@ -133,15 +134,6 @@ def recent_letters() -> frozenset[str]:
                      if kind(old.category(c)) != kind(now := unicodedata.category(c)) or now == "Cn" and c < "\U00032000")
 
 
-def is_latin(text: str) -> bool:
-    """Whether all characters are below U+0100, which Unicode has settled long ago."""
-    try:
-        text.encode("latin-1")
-    except UnicodeEncodeError:
-        return False
-    return True
-
-
 def latin_pattern(pattern: str) -> str:
     """The pattern with the characters below U+0100 in place of its classes of characters."""
     def members(kind: str) -> str:

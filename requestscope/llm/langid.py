@@ -10,6 +10,7 @@ standard of held-back sample documents, are marked as rejected.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,23 +21,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from requestscope.llm.storage import documents, in_small_batches
-from requestscope.llm.words import mix
+from requestscope.llm.words import is_latin, mix
 
 ORDER = 4
 DISCOUNT = 0.75
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 20_000
 CACHED_WORDS = 300_000
+MEASURED_WORDS = 10_000
 STRANGE = 0.005
 UNKNOWN = "und"
 HELD_OUT = 2
 
 _WORD = regex.compile(r"[\p{L}\p{M}]*\p{L}[\p{L}\p{M}]*")
+# The same for texts below U+0100 in lower case, which hold no marks.
+_LATIN_WORD = re.compile(r"[a-zªµºß-öø-ÿ]+")
 _EDGE = " "
 
 
 def words_of(text: str) -> list[str]:
-    return _WORD.findall(text.lower())
+    text = text.lower()
+    return (_LATIN_WORD if is_latin(text) else _WORD).findall(text)
 
 
 def ngrams(words: list[str], order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -130,44 +135,54 @@ class Identifier(dict):
     def __init__(self, models: Models):
         super().__init__()
         self.models, self.new = models, []
-        self.table = np.zeros((0, len(models.langs) + 1))
+        self.table = np.zeros((1 << 12, len(models.langs) + 1))
 
     def __missing__(self, word: str) -> int:
         self[word] = at = len(self)
         self.new.append(word)
         return at
 
-    def rates(self, text: str) -> np.ndarray | None:
-        """Bits per letter under each model; None for a text without letters."""
+    def measure_new_words(self) -> None:
+        """Fill in the rows of the words met since the last call."""
+        if len(self) > len(self.table):
+            larger = np.zeros((2 * len(self), self.table.shape[1]))
+            larger[:len(self.table)] = self.table
+            self.table = larger
+        at = len(self) - len(self.new)
+        for first in range(0, len(self.new), MEASURED_WORDS):
+            words = self.new[first:first + MEASURED_WORDS]
+            rows = self.table[at + first:at + first + len(words)]
+            rows[:, :-1], rows[:, -1] = self.models.bits(words), [len(w) + 1 for w in words]
+        self.new = []
+
+    def rates(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Bits per letter of each text under each model; None for a text without letters."""
         if len(self) > CACHED_WORDS:
             self.clear()
-            self.table = self.table[:0]
-        at = np.fromiter(map(self.__getitem__, words_of(text)), np.int64)
-        if self.new:
-            lengths = np.array([[len(w) + 1] for w in self.new])
-            self.table = np.concatenate([self.table, np.hstack([self.models.bits(self.new), lengths])])
-            self.new = []
-        if not len(at):
-            return None
-        total = self.table[at].sum(axis=0)
-        return total[:-1] / total[-1]
+        places = [np.fromiter(map(self.__getitem__, words_of(text)), np.int32) for text in texts]
+        self.measure_new_words()
+        totals = [self.table[at].sum(axis=0) if len(at) else None for at in places]
+        return [None if total is None else total[:-1] / total[-1] for total in totals]
 
     def calibrate(self, texts: dict[str, list[str]]) -> None:
         """Set the rejection limits and the steepness of scores from texts the models haven't seen."""
-        rows = [(i, r) for i, lang in enumerate(self.models.langs) for t in texts.get(lang, [])
-                if (r := self.rates(t)) is not None]
+        rows = [(i, r) for i, lang in enumerate(self.models.langs) for r in self.rates(texts.get(lang, [])) if r is not None]
         self.models.limits = np.array([np.quantile([r[i] for j, r in rows if i == j] or [np.inf], 1 - STRANGE)
                                        for i in range(len(self.models.langs))])
         loss = {s: -sum(np.log(max(_shares(r, s)[i], 1e-9)) for i, r in rows) for s in (1, 2, 4, 8, 16, 32)}
         self.models.scale = min(loss, key=loss.get)
 
-    def identify(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, score from 0 to 1, and whether the text is too strange to trust it."""
-        rates = self.rates(text or "")
-        if rates is None:
-            return UNKNOWN, 0.0, True
-        best = int(np.argmin(rates))
-        return self.models.langs[best], float(_shares(rates, self.models.scale)[best]), bool(rates[best] > self.models.limits[best])
+    def identify(self, texts: list[str | None]) -> list[tuple[str, float, bool]]:
+        """For each text: language, score from 0 to 1, and whether it is too strange to trust them."""
+        found = []
+        for rates in self.rates([text or "" for text in texts]):
+            if rates is None:
+                found.append((UNKNOWN, 0.0, True))
+                continue
+            best = int(np.argmin(rates))
+            found.append((self.models.langs[best], float(_shares(rates, self.models.scale)[best]),
+                          bool(rates[best] > self.models.limits[best])))
+        return found
 
 
 def _shares(rates: np.ndarray, scale: float) -> np.ndarray:
@@ -214,7 +229,7 @@ def language(text: Column, models: Models | None) -> Column:
     def identify(texts: pa.Array) -> pa.Array:
         if not own:
             own.append(Identifier(shared.value))
-        found = [own[0].identify(t.as_py()) for t in texts]
+        found = own[0].identify(texts.to_pylist())
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate(
             (pa.string(), pa.float64(), pa.bool_()))], [name for name, _ in fields])
 
