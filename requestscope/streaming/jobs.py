@@ -9,18 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from requestscope.functions.timeparse import ntz_literal
 from requestscope.operators.corrections import VALID_LABELS, apply_label_corrections
 from requestscope.operators.traffic import SPIKE_Z, rolling_zscores, minute_spine
-from requestscope.streaming.core import latest_versions, versioned_batches
-from requestscope.streaming.dedupe_state import dedupe_group
+from requestscope.session import list_dir
+from requestscope.streaming.core import carried_over, latest_versions, versioned_batches
 
-DEDUPE_WINDOW = dt.timedelta(minutes=10)
+DEDUPE_MICROS = 10 * 60 * 1_000_000
+LAST_SEEN = T.StructType([T.StructField("request", T.StringType()), T.StructField("seen", T.LongType())])
 REQUEST_FIELDS = ("timestamp", "ip", "method", "path", "query", "body", "headers")
 BURST_THRESHOLD = 30
 MINUTE_WATERMARK = "2 minutes"
@@ -47,7 +47,7 @@ def minute_count_stream(events: DataFrame) -> DataFrame:
 
 
 def ip_minute_count_stream(events: DataFrame, threshold: int = BURST_THRESHOLD) -> DataFrame:
-    """Running per-(ip, minute) counts that reached the burst threshold."""
+    """Per-(ip, minute) counts that reached the burst threshold."""
     counts = (with_event_time(events.where(F.col("ip") != ""))
                     .groupBy("ip", _minute_window().alias("w"))
                     .agg(F.count(F.lit(1)).cast("bigint").alias("requests")))
@@ -58,7 +58,7 @@ def ip_minute_count_stream(events: DataFrame, threshold: int = BURST_THRESHOLD)
 MINUTE_SCHEMA = T.StructType([T.StructField("minute", T.TimestampNTZType()), T.StructField("requests", T.LongType())])
 BURST_SCHEMA = T.StructType([T.StructField("ip", T.StringType()), T.StructField("minute", T.TimestampNTZType()),
                              T.StructField("requests", T.LongType())])
-SPIKE_SCHEMA = T.StructType([T.StructField("minute", T.TimestampNTZType()), T.StructField("requests", T.LongType()),
+SPIKE_SCHEMA =T.StructType([T.StructField("minute", T.TimestampNTZType()), T.StructField("requests", T.LongType()),
                              T.StructField("baseline_z", T.DoubleType()), T.StructField("alert", T.BooleanType())])
 
 
@@ -117,30 +117,55 @@ def read_traffic_spike_alerts(spark: SparkSession, sink: str) -> DataFrame:
     return states.where(F.col("alert")).select("minute", "requests", "baseline_z").orderBy("minute")
 
 
-DEDUPE_STATE = "last_seen_micros long"
+def slots_of_requests(events: DataFrame) -> DataFrame:
+    """One row for each distinct request (all seven fields) and ten-minute slot.
 
+    Has the slot's first message and the first and last arrival.  Of equal
+    messages in one slot only the first can be new, so a request that arrives
+    very often is one row a slot before anything is compared.
+    """
+    headers = F.array_sort(F.map_entries("headers")).alias("headers")
+    request = F.sha2(F.to_json(F.struct(*[headers if c == "headers" else F.col(c) for c in REQUEST_FIELDS])), 256)
+    keyed = events.select(request.alias("request"), F.unix_micros(F.col("received_at").cast("timestamp")).alias("at"),
+                          F.struct(*events.columns).alias("message"))
+    return keyed.groupBy("request", F.floor(F.col("at") / DEDUPE_MICROS).alias("slot")).agg(
+        F.min_by("message", "at").alias("message"), F.min("at").alias("first"), F.max("at").alias("last"))
 
-DEDUPE_OUTPUT = ("timestamp string, ip string, method string, path string, query string, "
-                 "headers_json string, body string, received_at timestamp_ntz")
 
+def new_messages(slots: DataFrame, recent: DataFrame) -> DataFrame:
+    """Messages without an equal one at most 10 minutes earlier; ``recent`` has the last arrivals before the batch."""
+    before = F.lag("last").over(Window.partitionBy("request").orderBy("slot"))
+    compared = slots.withColumn("before", before).join(recent, "request", "left")
+    previous = F.greatest("before", "seen")
+    return compared.where(previous.isNull() | (F.col("first") - previous > DEDUPE_MICROS)).select("message.*")
 
-def dedupe_request_events(events: DataFrame) -> DataFrame:
-    """Drop messages equal (all seven request fields) to one received at most 10 minutes earlier.
 
-    Keyed state holds the last arrival per distinct request and expires 10
-    minutes after it, driven by the watermark on ``received_at``.
-    """
-    keyed = events.withColumns({
-        "headers_json": F.to_json(F.col("headers")),
-        "_micros": F.unix_micros(F.col("received_at").cast("timestamp")),
-    }).drop("headers")
-    keys = ["timestamp", "ip", "method", "path", "query", "body", "headers_json"]
-    deduped = (with_event_time(keyed, "1 minute").groupBy(*keys)
-                    .applyInPandasWithState(dedupe_group, DEDUPE_OUTPUT, DEDUPE_STATE, "append",
-                                            GroupStateTimeout.EventTimeTimeout))
-    return deduped.select("timestamp", "ip", "method", "path", "query",
-                          F.from_json("headers_json", "map<string,string>").alias("headers"), "body",
-                          "received_at")
+def start_dedupe_request_events(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Store every batch's new messages, and leave the last ten minutes' arrivals to the next batch."""
+    spark = events.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        slots = slots_of_requests(batch).persist()
+        try:
+            recent = carried_over(spark, f"{sink}/recent", batch_id, LAST_SEEN)
+            new_messages(slots, recent).write.mode("overwrite").parquet(f"{sink}/messages/batch_id={batch_id}")
+            seen = recent.unionByName(slots.select("request", F.col("last").alias("seen")))
+            newest = seen.agg(F.max("seen")).first()[0] or 0
+            (seen.where(F.col("seen") >= newest - DEDUPE_MICROS).groupBy("request").agg(F.max("seen").alias("seen"))
+             .write.mode("overwrite").parquet(f"{sink}/recent/batch_id={batch_id}"))
+        finally:
+            slots.unpersist()
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_deduped_events(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    if not list_dir(spark, f"{sink}/messages"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{sink}/messages").select(*schema.fieldNames())
 
 
 def valid_correction_batches(corrections: DataFrame) -> DataFrame:
@@ -159,7 +184,6 @@ def start_label_corrections_upsert(corrections: DataFrame, sink: str, checkpoint
 
 def read_corrected_log(log: DataFrame, sink: str) -> DataFrame:
     spark = log.sparkSession
-    from requestscope.session import list_dir
     if not [n for n in list_dir(spark, sink) if n.startswith("batch_id=")]:
         return log
     stored = spark.read.parquet(sink).select("id", "label", "seq")
