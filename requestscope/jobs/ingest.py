@@ -61,11 +61,13 @@ def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.build_training_features(C.cleaned_exports(spark, tables_dir))
 
 
-def daily_feature_refresh(spark: SparkSession, tables_dir: str, first_day=None, last_day=None) -> DataFrame:
+def daily_feature_refresh(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
+                          work: str | None = None) -> DataFrame:
+    """Day partitions of features, by default for every day of the log; ``work`` names the folder of earlier runs."""
     log = C.prediction_log(spark, tables_dir)
     first, last = C.client_days(log)
     first_day, last_day = first_day or first, last_day or last
-    out = new_work_dir(spark, "daily_features")
+    out = work or new_work_dir(spark, "daily_features")
     if first_day is None:
         return spark.createDataFrame([], D.featurize(D.clean_prediction_rows(log).withColumn(
             "day", F.to_date("timestamp")), ["day"]).schema)

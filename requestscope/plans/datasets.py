@@ -139,27 +139,38 @@ def daily_feature_rows(log: DataFrame, first_day, last_day) -> DataFrame:
     return featurize(clean, group_cols=["day"])
 
 
+def unfinished_run(spark, runs: str, name: str) -> tuple[str, set[str]]:
+    """Folder and completed days of the run to go on with, which is a new one unless the last was stopped.
+
+    Runs of one name are numbered; a run that came to its end has an ``end`` marker.
+    """
+    known = [int(n.removeprefix(f"{name}_")) for n in list_dir(spark, runs) if n.startswith(f"{name}_")]
+    last = max(known, default=0)
+    marks = set(list_dir(spark, f"{runs}/{name}_{last}"))
+    if not last or "end" in marks:
+        return f"{runs}/{name}_{last + 1}", set()
+    return f"{runs}/{name}_{last}", marks
+
+
 def daily_feature_refresh(log: DataFrame, first_day: dt.date, last_day: dt.date, path: str,
-                          chunk_days: int = 7) -> DataFrame:
+                          chunk_days: int | None = None) -> DataFrame:
     """Catch-up job: store day partitions from ``first_day`` to ``last_day``.
 
-    Days are processed in chunks; a chunk replaces its own day partitions and
-    then leaves a completion marker per day, so a stopped run resumes at the
-    first unfinished day and reruns leave the same table.
+    A run replaces the partitions of all its days, so labels given since the
+    last run arrive.  With ``chunk_days``, a long span is stored in steps, each
+    of which reads the log once; after a stop, the next run of the same span
+    goes on at the first unfinished day.
     """
     spark = log.sparkSession
-    done_dir = f"{path}/_done"
-    done = set(list_dir(spark, done_dir))
-    day = first_day
-    while day <= last_day:
-        chunk_end = min(day + dt.timedelta(days=chunk_days - 1), last_day)
-        days = [day + dt.timedelta(days=i) for i in range((chunk_end - day).days + 1)]
-        if not all(d.isoformat() in done for d in days):
-            rows = daily_feature_rows(log, day, chunk_end)
-            write_day_partitions(rows, f"{path}/data", sort_cols=("id",))
-            for d in days:
-                write_marker(spark, f"{done_dir}/{d.isoformat()}")
-        day = chunk_end + dt.timedelta(days=1)
+    run, done = unfinished_run(spark, f"{path}/_runs", f"{first_day.isoformat()}_{last_day.isoformat()}")
+    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    left = [d for d in days if d.isoformat() not in done]
+    step = chunk_days or len(days)
+    for chunk in (left[i:i + step] for i in range(0, len(left), step)):
+        write_day_partitions(daily_feature_rows(log, chunk[0], chunk[-1]), f"{path}/data", sort_cols=("id",))
+        for d in chunk:
+            write_marker(spark, f"{run}/{d.isoformat()}")
+    write_marker(spark, f"{run}/end")
     stored = spark.read.parquet(f"{path}/data")
     return stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day))) \
         .select("day", *TRAINING_COLUMNS)

@@ -72,12 +72,26 @@ def read_requests_per_minute(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_ip_burst_alerts(events: DataFrame, sink: str, checkpoint: str, threshold: int = BURST_THRESHOLD,
                           available_now: bool = True):
-    return versioned_batches(ip_minute_count_stream(events, threshold), sink, checkpoint, "update",
+    """Write each alert once, when the watermark says that its minute is complete."""
+    return versioned_batches(ip_minute_count_stream(events, threshold), sink, checkpoint, "append",
                              available_now=available_now)
 
 
 def read_ip_burst_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_versions(spark, sink, ["ip", "minute"], BURST_SCHEMA).orderBy("minute", "ip")
+    """Alerts written so far."""
+    return spark.read.schema(BURST_SCHEMA).parquet(sink).select(*BURST_SCHEMA.fieldNames())
+
+
+def open_ip_bursts(spark: SparkSession, checkpoint: str, threshold: int = BURST_THRESHOLD) -> DataFrame:
+    """Bursts in the last minutes of a stopped stream, read from its state.
+
+    Their alerts are still to come: the stream writes them when it goes on.
+    """
+    counts = spark.read.format("statestore").load(checkpoint)
+    ip, window = (F.col("key")[f] for f in counts.schema["key"].dataType.fieldNames())
+    requests = F.col("value")[counts.schema["value"].dataType.fieldNames()[0]]
+    return counts.where(requests >= threshold).select(
+        ip.alias("ip"), window["start"].cast("timestamp_ntz").alias("minute"), requests.alias("requests"))
 
 
 def start_traffic_spike_alerts(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True):

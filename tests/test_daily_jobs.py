@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from requestscope.jobs import ingest
 from requestscope.operators.profiling import crosstab_counts
+from requestscope.plans import datasets
 from requestscope.plans.datasets import record_predictions, stand_in_verdicts
 
 
@@ -27,3 +29,39 @@ def test_second_append_takes_new_ids(spark, data_dir, scratch):
     for _ in range(2):
         stored = record_predictions(records, log, f"{scratch}/log", f"{scratch}/rejected")
     assert stored.count() == stored.select("id").distinct().count()
+
+
+DAYS = dt.date(2024, 4, 1), dt.date(2024, 4, 3)
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_refresh_replaces_a_day_when_labels_change(spark, data_dir, scratch):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/prediction_log.parquet")
+    before = _rows(datasets.daily_feature_refresh(log, *DAYS, scratch))
+    relabelled = log.withColumn("label", F.when(F.col("label").isNotNull(), "Attack"))
+    after = datasets.daily_feature_refresh(relabelled, *DAYS, scratch)
+    assert {r["label"] for r in after.select("label").distinct().collect()} == {1}
+    assert after.count() == len(before)
+    assert _rows(datasets.daily_feature_refresh(log, *DAYS, scratch)) == before
+
+
+def test_stopped_refresh_goes_on_at_the_first_unfinished_day(spark, data_dir, scratch, monkeypatch):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/prediction_log.parquet")
+    write, written = datasets.write_day_partitions, []
+
+    def stops_at_the_second_day(df, path, **settings):
+        if len(written) == 1:
+            written.append("stopped")
+            raise RuntimeError("lost the cluster")
+        write(df, path, **settings)
+        written.append({r["day"] for r in df.select("day").distinct().collect()})
+
+    monkeypatch.setattr(datasets, "write_day_partitions", stops_at_the_second_day)
+    with pytest.raises(RuntimeError):
+        datasets.daily_feature_refresh(log, *DAYS, f"{scratch}/a", chunk_days=1)
+    resumed = datasets.daily_feature_refresh(log, *DAYS, f"{scratch}/a", chunk_days=1)
+    assert written == [{DAYS[0]}, "stopped", {dt.date(2024, 4, 2)}, {DAYS[1]}]
+    assert _rows(resumed) == _rows(datasets.daily_feature_refresh(log, *DAYS, f"{scratch}/b"))
