@@ -118,6 +118,23 @@ def test_katz_scores_equal_the_formulas(spark):
     assert katz.score_texts(spark.createDataFrame([(1, "a b", False)], schema)).first()["n_known"] == 0
 
 
+@pytest.mark.parametrize("shared", [katz.SHARED_WORDS, 3])
+def test_rare_words_are_histories_of_their_own(spark, monkeypatch, shared):
+    monkeypatch.setattr(katz, "SHARED_WORDS", shared)
+    rng = random.Random(10)
+    # Each of 6000 words has two usual followers; "of the" is in all texts, often.
+    docs = []
+    for i in range(700):
+        w, text = rng.randrange(6000), []
+        for _ in range(40):
+            text += [f"w{w}"] + ["of", "the"] * (rng.random() < 0.3)
+            w = (7 * w + rng.randrange(2)) % 6000 if rng.random() < 0.9 else rng.randrange(6000)
+        docs.append((i, " ".join(text), i % 5 != 1))
+    assert len({w for _, text, _ in docs for w in text.split()}) > 5000
+    found = katz.score_texts(spark.createDataFrame(docs, "doc_id int, text string, training boolean")).collect()
+    assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(brute_katz(docs))
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghijké"}
     rng = random.Random(8)
