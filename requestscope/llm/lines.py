@@ -3,8 +3,7 @@
 Every line hash gets a HyperLogLog sketch of the sites it appears on, which
 Spark merges like any aggregate.  Where the estimate is too near the
 threshold to decide, the sites are counted exactly.  Lines on enough sites
-are then cut from all documents.  A document that consists mostly of such
-lines is a copy of another document, not a page with boilerplate; it stays
+are then cut from all documents.  A document without a word besides them is a copy of another document, not a page with boilerplate; it stays
 whole, for document deduplication to judge.
 """
 
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from requestscope.llm.storage import documents, stored
 
 MIN_SITES = 10
-MAX_CUT = 0.5
 SKETCH_BITS = 10
 
 
@@ -24,11 +22,14 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c")))
 
 
+def _has_word(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(r"[^\x20\x09-\x0D]"))
+
+
 def _lines(docs: DataFrame, site: str) -> DataFrame:
-    has_word = F.regexp_like("line", F.lit(r"[^\x20\x09-\x0D]"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col(site), F.lit("")).alias("site"),
                         F.explode(F.split("text", "\n")).alias("line"))
-            .where(has_word).select("doc_id", "text_hash", "site", _line_hash(F.col("line")).alias("line")))
+            .where(_has_word("line")).select("doc_id", "text_hash", "site", _line_hash(F.col("line")).alias("line")))
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
@@ -46,13 +47,12 @@ def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN
     return spread.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
 
 
-def cut_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
-                         max_cut: float = MAX_CUT) -> DataFrame:
+def cut_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``doc`` (the whole row), ``clean_text`` and ``n_cut``, the number of lines cut.
 
     Needs doc_id, text and the site column.  Lines are compared without the
-    white space around them.  Texts that lose more than ``max_cut`` of their
-    characters, null texts and texts without such lines stay as they are.
+    white space around them.  Texts that would lose all their words, null
+    texts and texts without such lines stay as they are.
     Equal rows are treated alike.  An empty table gives no rows.
     """
     cut = stored(widespread_lines(docs, site, min_sites), "boilerplate")
@@ -65,7 +65,7 @@ def cut_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int =
     kept = F.filter(lines, lambda x: ~F.array_contains("cut", _line_hash(x)))
     tried = joined.select("doc", F.when(F.col("cut").isNotNull(), F.struct(
         F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("n"))).alias("new"))
-    fits = F.length("new.text") >= F.length("doc.text") * (1 - max_cut)
+    fits = _has_word("new.text")
     return tried.select("doc", F.when(fits, F.col("new.text")).otherwise(F.col("doc.text")).alias("clean_text"),
                         F.when(fits, F.col("new.n")).otherwise(0).alias("n_cut"))
 

@@ -94,6 +94,13 @@ def test_lines_of_many_sites_go(spark):
     assert lines.cut_widespread_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_shared_lines_go_whatever_their_share(spark):
+    shared = "This notice is on every page of every site and is much longer than the page's own text"
+    rows = [(i, f"{shared}\npage {i}", f"s{i}") for i in range(12)] + [(20, shared, "s0")]
+    found = {r["doc"]["doc_id"]: r["clean_text"] for r in lines.cut_widespread_lines(table(spark, rows)).collect()}
+    assert found == {i: f"page {i}" for i in range(12)} | {20: shared}
+
+
 def test_sites_near_the_threshold_are_counted_exactly(spark):
     rows = [(1000 * k + i, f"line of {k} sites\n" + f"own text {k} {i} " * 5, f"s{i}") for k in range(6, 15) for i in range(k)]
     found = {r["line"] for r in lines.widespread_lines(table(spark, rows)).collect()}
