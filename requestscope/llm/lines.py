@@ -2,9 +2,11 @@
 
 Every line hash gets a HyperLogLog sketch of the sites it appears on, which
 Spark merges like any aggregate.  Where the estimate is too near the
-threshold to decide, the sites are counted exactly.  Lines on enough sites
-are then cut from all documents.  A document without a word besides them is a copy of another document, not a page with boilerplate; it stays
-whole, for document deduplication to judge.
+threshold to decide, the sites are counted exactly.  A long line is no
+coincidence: it counts as shared from two sites on, unless all texts that
+hold it are equal.  Shared lines are then cut from all documents.  A document
+without a word besides them is a copy of another document, not a page with
+boilerplate; it stays whole, for document deduplication to judge.
 """
 
 from __future__ import annotations
@@ -13,8 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestscope.llm.storage import documents, stored
+from requestscope.llm.words import word_count
 
 MIN_SITES = 10
+LONG_LINE = 50
 SKETCH_BITS = 10
 
 
@@ -29,22 +33,28 @@ def _has_word(text: Column | str) -> Column:
 def _lines(docs: DataFrame, site: str) -> DataFrame:
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col(site), F.lit("")).alias("site"),
                         F.explode(F.split("text", "\n")).alias("line"))
-            .where(_has_word("line")).select("doc_id", "text_hash", "site", _line_hash(F.col("line")).alias("line")))
+            .where(_has_word("line")).select("doc_id", "text_hash", "site", _line_hash(F.col("line")).alias("line"),
+                                             (word_count(F.col("line")) >= LONG_LINE).alias("long")))
 
 
 def widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES,
                      sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Hashes of the lines on ``min_sites`` distinct sites or more; null is a site like the empty name."""
+    """Hashes of the lines on ``min_sites`` distinct sites or more; null is a site like the empty name.
+
+    For lines of ``LONG_LINE`` words or more, two sites and two different texts are enough.
+    """
     lines = _lines(docs, site)
-    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(sketch_bits)).alias("sites"))
+    several = [F.min(c) < F.max(c) for c in ("site", "text_hash")]
+    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(sketch_bits)).alias("sites"),
+                                         (F.bool_or("long") & several[0] & several[1]).alias("passage"))
     # Five standard errors of the estimate, and one site at least.
     margin = max(1.0, 5 * 1.04 / 2 ** (sketch_bits / 2) * min_sites)
-    spread = stored(sketched.select("line", F.hll_sketch_estimate("sites").alias("sites"))
-                    .where(F.col("sites") >= min_sites - margin), "line_spread")
-    near = spread.where(F.col("sites") <= min_sites + margin).select("line")
+    spread = stored(sketched.select("line", F.hll_sketch_estimate("sites").alias("sites"), "passage")
+                    .where(F.col("passage") | (F.col("sites") >= min_sites - margin)), "line_spread")
+    near = spread.where(~F.col("passage") & (F.col("sites") <= min_sites + margin)).select("line")
     exact = (lines.join(near, "line").groupBy("line", "site").agg(F.lit(1).alias("one"))
              .groupBy("line").agg(F.count(F.lit(1)).alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact.select("line"))
+    return spread.where(F.col("passage") | (F.col("sites") > min_sites + margin)).select("line").unionByName(exact.select("line"))
 
 
 def cut_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -71,6 +81,6 @@ def cut_widespread_lines(docs: DataFrame, site: str = "source", min_sites: int =
 
 
 def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text without the lines that ten or more sources share."""
+    """Every document's text without the lines that ten or more sources share, or two if they are long."""
     return cut_widespread_lines(documents(spark, tables_dir)).select(
         "doc.doc_id", F.col("clean_text").alias("text"), F.col("n_cut").alias("n_lines_cut"))

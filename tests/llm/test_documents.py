@@ -94,6 +94,15 @@ def test_lines_of_many_sites_go(spark):
     assert lines.cut_widespread_lines(table(spark, rows).limit(0)).count() == 0
 
 
+def test_long_passages_of_two_and_three_sites_go(spark):
+    passages = {k: " ".join(f"p{k}x{i}" for i in range(60)) for k in (1, 2, 3)}
+    rows = [(10 * k + i, f"{passages[k]}\nown words {k} {i}\nshort line {k}", f"s{i}") for k in (2, 3) for i in range(k)]
+    rows += [(10 + i, f"{passages[1]}\nown words 1 {i}", "s0") for i in range(2)]
+    rows += [(40 + i, "Title\n" + " ".join(f"copy{j}" for j in range(60)), f"s{i}") for i in range(2)]
+    found = {r["doc"]["doc_id"]: r["clean_text"] for r in lines.cut_widespread_lines(table(spark, rows)).collect()}
+    assert found == {i: f"own words {i // 10} {i % 10}\nshort line {i // 10}" if i // 10 in (2, 3) else t for i, t, _ in rows}
+
+
 def test_shared_lines_go_whatever_their_share(spark):
     shared = "This notice is on every page of every site and is much longer than the page's own text"
     rows = [(i, f"{shared}\npage {i}", f"s{i}") for i in range(12)] + [(20, shared, "s0")]
