@@ -3,7 +3,8 @@
 Two fixed rules reject texts that are too short or mostly repetition.  For
 the rest, each language and source has its own limits: quantiles of mergeable
 KLL sketches tell what is usual there, and a document far outside is
-rejected.  Sketches of small groups are not trusted; these groups take the
+rejected.  The median and the nearer quartile set the limits, so a large share
+of bad documents on one side doesn't widen them.  Sketches of small groups are not trusted; these groups take the
 limits of their language, or of the whole corpus, from the merged sketches.
 """
 
@@ -22,12 +23,14 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_GROUP = 200
 WIDTH = 5.0
+# How much farther from the median the outer tenth of a normal distribution begins than the outer quarter.
+TENTH = 1.9
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Measure, the least distance between its median and outer quantile, and whether low values are bad too.
+# Measure, the least distance between its median and outer tenth, and whether low values are bad too.
 MEASURES = {
     "chars_per_word": (0.3, True),
     "symbols_per_word": (0.01, False),
@@ -96,9 +99,10 @@ def _limits(sketches: str = "") -> list[Column]:
     """Lower and upper limit of each measure from its sketch."""
     out = []
     for name, (least, both) in MEASURES.items():
-        at = {q: F.kll_sketch_get_quantile_double(f"{sketches}{name}", F.lit(q)) for q in (0.1, 0.5, 0.9)}
-        high = at[0.5] + WIDTH * F.greatest(at[0.9] - at[0.5], F.lit(least))
-        low = at[0.5] - WIDTH * F.greatest(at[0.5] - at[0.1], F.lit(least)) if both else F.lit(float("-inf"))
+        at = {q: F.kll_sketch_get_quantile_double(f"{sketches}{name}", F.lit(q)) for q in (0.25, 0.5, 0.75)}
+        spread = WIDTH * F.greatest(TENTH * F.least(at[0.5] - at[0.25], at[0.75] - at[0.5]), F.lit(least))
+        high = at[0.5] + spread
+        low = at[0.5] - spread if both else F.lit(float("-inf"))
         out.append(F.struct(low.alias("low"), high.alias("high")).alias(name))
     return out
 

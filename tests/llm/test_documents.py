@@ -140,6 +140,14 @@ def test_quality_counts_and_limits(spark):
     assert quality.judge(table(spark, [(1, "a", "b")]).limit(0)).count() == 0
 
 
+def test_a_large_bad_share_does_not_widen_the_limits(spark):
+    rng = random.Random(11)
+    texts = [" ".join(f"word{rng.randrange(900)}" for _ in range(120)) for _ in range(300)]
+    texts = [t.replace(" ", " ### ") if i % 5 == 0 else t for i, t in enumerate(texts)]
+    rows = quality.judge(table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()
+    assert {r["doc"]["doc_id"] for r in rows if r["kept"]} == {i for i in range(300) if i % 5}
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in texts.items():
