@@ -20,6 +20,8 @@ BLOCK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# ASCII letters and digits, and all bytes of other characters.
+TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _BASE = 0x5851F42D4C957F2D
 _CODES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _FOLDED = _CODES.copy()
@@ -96,11 +98,15 @@ class Texts:
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every word, in order."""
         solid = ~SPACE[self.data]
-        return _runs(solid, self.bounds)
+        return runs(solid, self.bounds)
+
+    def terms(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of every run of letters, digits and non-ASCII characters, in order."""
+        return runs(TERM[self.data], self.bounds)
 
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of every non-empty line, in order."""
-        return _runs(self.data != 10, self.bounds)
+        return runs(self.data != 10, self.bounds)
 
     def owner(self, starts: np.ndarray) -> np.ndarray:
         """The number of the text that holds each span."""
@@ -146,7 +152,7 @@ def between(flags: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return sums[ends] - sums[starts]
 
 
-def _runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of true values that no text boundary cuts."""
     if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
