@@ -7,8 +7,11 @@ session's shared work area before returning it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from requestscope.functions.features import CANDIDATE_FEATURES
 from requestscope.jobs import common as C
@@ -17,6 +20,7 @@ from requestscope.operators.corrections import ignored_corrections
 from requestscope.plans import datasets as D
 from requestscope.plans import preparation as P
 from requestscope.session import new_work_dir
+from requestscope.sources.day_tables import read_days
 from requestscope.sources.tables import REQUEST_EXPORT_COLUMNS
 
 CLEAN_COLUMNS = [n for n, _ in REQUEST_EXPORT_COLUMNS]
@@ -30,25 +34,37 @@ def clean_request_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).orderBy("timestamp", "id")
 
 
-def export_labeled_requests(spark: SparkSession, tables_dir: str, end_day=None, days_back=None) -> DataFrame:
+def _write_exports(log: DataFrame, out: str, end_day, days_back) -> tuple[StructType, list]:
+    """Store the exports of a range of days, by default all of the log; gives their schema and the days."""
+    first, last = C.client_days(log)
+    if end_day is None and days_back is None and last is not None:
+        days_back = (last - first).days + 1
+    end_day = D.as_day(end_day or last or "1970-01-01")
+    rows = D.export_labeled_requests(log, end_day, days_back or 1)
+    days = D.day_range(end_day - dt.timedelta(days=(days_back or 1) - 1), end_day)
+    D.write_day_partitions(rows, out, days)
+    return rows.drop("_ts").schema, days
+
+
+def export_labeled_requests(spark: SparkSession, tables_dir: str, end_day=None, days_back=None, work: str | None = None) -> DataFrame:
     """Reviewed predictions filed per client-time day.
 
     ``days_back`` days up to ``end_day``, one by default; with neither given, every day of the log.
+    ``work`` names the folder of earlier exports, whose other days stay.
     """
-    log = C.prediction_log(spark, tables_dir)
-    first, last = C.client_days(log)
-    if end_day is None and days_back is None and last is not None:
-        days_back = (last - first).days + 1
-    end_day = end_day or last
-    if end_day is None:
-        return D.export_labeled_requests(log, "1970-01-01").drop("_ts")
-    rows = D.export_labeled_requests(log, end_day, 1 if days_back is None else days_back)
-    out = new_work_dir(spark, "export_labeled_requests")
-    D.write_day_partitions(rows, out)
-    stored = spark.read.parquet(out)
+    out = work or new_work_dir(spark, "export_labeled_requests")
+    schema, days = _write_exports(C.prediction_log(spark, tables_dir), out, end_day, days_back)
+    stored = read_days(spark, out, schema, days)
     return stored.withColumn("_ts", D.parse_client_time(F.col("timestamp"))).orderBy("_ts", "id").drop("_ts")
 
 
+def load_day_export(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+    """One day's export, the latest unless ``date`` is given, out of the exports of all days."""
+    out = new_work_dir(spark, "export_labeled_requests")
+    schema, _ = _write_exports(C.prediction_log(spark, tables_dir), out, None, None)
+    return D.load_day_export(spark, out, schema, None if date is None else D.as_day(date))
+
+
 def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored 23-feature training table (appended without duplicates)."""
     out = new_work_dir(spark, "training_features")
@@ -57,8 +73,8 @@ def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unstored feature table, for jobs that read it as their input."""
-    return D.build_training_features(C.cleaned_exports(spark, tables_dir))
+    """The same rows unstored, for jobs that read them as their input."""
+    return D.build_training_features(C.cleaned_exports(spark, tables_dir)).dropDuplicates()
 
 
 def daily_feature_refresh(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,

@@ -48,7 +48,7 @@ def _labelled_features(spark, tables_dir) -> DataFrame:
     """Training rows whose cleaned label is present (IP statistics over all cleaned rows)."""
     clean = C.cleaned_exports(spark, tables_dir).withColumn("_labelled", F.col("label").isNotNull())
     rows = D.featurize(clean, extra_cols=["_labelled"])
-    return _stored(spark, rows.where(F.col("_labelled")).drop("_labelled"), "detector_training_rows")
+    return _stored(spark, rows.where(F.col("_labelled")).drop("_labelled").dropDuplicates(), "detector_training_rows")
 
 
 def retrain_detector(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,10 +9,12 @@ add only rows that are not yet stored.
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from requestscope.functions import features as FT
 from requestscope.functions import text as T
@@ -23,6 +25,7 @@ from requestscope.operators.reputation import (attach_hourly_frequency, attach_i
 from requestscope.operators.traffic import endpoint_features, endpoint_signature_flags
 from requestscope.session import list_dir, path_exists, write_marker
 from requestscope.sources.cleaning import coerce_timestamps, drop_duplicate_requests, require_and_fill
+from requestscope.sources.day_tables import read_days, replace_days, stored_days
 
 TRAINING_COLUMNS = ("id",) + FT.CANDIDATE_FEATURES + ("label",)
 ATTACK_TYPES = ("command_injection", "mixed_attack", "other_attack", "path_traversal",
@@ -100,27 +103,36 @@ def append_distinct(new: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(new.schema).parquet(path)
 
 
+def as_day(day) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+
+
 def export_labeled_requests(log: DataFrame, end_day, days_back: int = 1) -> DataFrame:
     """Reviewed rows whose parsed client-time day is in [end - (days_back - 1), end]."""
     if days_back < 1:
         raise ValueError("days_back must be >= 1")
-    end = end_day if isinstance(end_day, dt.date) else dt.date.fromisoformat(str(end_day))
+    end = as_day(end_day)
     start = end - dt.timedelta(days=days_back - 1)
     ts = parse_client_time(F.col("timestamp"))
     rows = log.where(F.col("label").isNotNull()).withColumns({"_ts": ts, "day": F.to_date(ts)})
     return rows.where(F.col("day").between(F.lit(start), F.lit(end)))
 
 
-def write_day_partitions(df: DataFrame, path: str, day_col: str = "day", sort_cols=("_ts", "id")) -> None:
-    """Write one partition per day; a rerun replaces only the days it holds."""
-    # Days of ordinary size get one file each; adaptive execution spreads a large day over several.
-    out = df.hint("rebalance", day_col)
-    present = [c for c in sort_cols if c in df.columns]
-    if present:
-        out = out.sortWithinPartitions(day_col, *present)
-    out = out.drop(*[c for c in df.columns if c.startswith("_")])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day_col).parquet(path))
+def day_range(first_day: dt.date, last_day: dt.date) -> list[dt.date]:
+    return [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+
+
+def write_day_partitions(df: DataFrame, path: str, days: Sequence[dt.date], sort_cols=("_ts", "id")) -> None:
+    """Replace the given days of the day table at ``path``; a day without rows ends up without any."""
+    replace_days(df, path, days, sort_cols=[c for c in sort_cols if c in df.columns])
+
+
+def load_day_export(spark: SparkSession, path: str, schema: StructType, day: dt.date | None = None) -> DataFrame:
+    """The stored export of one day, by default the latest that has one.  A day without export gives no rows and a warning."""
+    known = stored_days(spark, path)
+    if day is not None and day not in known:
+        warnings.warn(f"no export is stored for {day}", stacklevel=2)
+    return read_days(spark, path, schema, [day] if day is not None else [max(known)] if known else [])
 
 
 def clean_prediction_rows(rows: DataFrame) -> DataFrame:
@@ -163,17 +175,17 @@ def daily_feature_refresh(log: DataFrame, first_day: dt.date, last_day: dt.date,
     """
     spark = log.sparkSession
     run, done = unfinished_run(spark, f"{path}/_runs", f"{first_day.isoformat()}_{last_day.isoformat()}")
-    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    days = day_range(first_day, last_day)
     left = [d for d in days if d.isoformat() not in done]
     step = chunk_days or len(days)
     for chunk in (left[i:i + step] for i in range(0, len(left), step)):
-        write_day_partitions(daily_feature_rows(log, chunk[0], chunk[-1]), f"{path}/data", sort_cols=("id",))
+        rows = daily_feature_rows(log, chunk[0], chunk[-1])
+        write_day_partitions(rows, f"{path}/data", days=chunk, sort_cols=("id",))
         for d in chunk:
             write_marker(spark, f"{run}/{d.isoformat()}")
     write_marker(spark, f"{run}/end")
-    stored = spark.read.parquet(f"{path}/data")
-    return stored.where(F.col("day").between(F.lit(first_day), F.lit(last_day))) \
-        .select("day", *TRAINING_COLUMNS)
+    schema = daily_feature_rows(log, first_day, last_day).schema
+    return read_days(spark, f"{path}/data", schema, days).select("day", *TRAINING_COLUMNS)
 
 
 def stand_in_verdicts(exports: DataFrame) -> DataFrame:
@@ -203,10 +215,11 @@ def record_predictions(records: DataFrame, existing_log: DataFrame, log_path: st
         F.lit(None).cast("string").alias("label"), F.lit(None).cast("string").alias("attack_type"),
         F.lit(None).cast("double").alias("attack_confidence"),
         ntz_literal(now).alias("created_at"))
-    accepted.withColumn("day", F.to_date("created_at")).write.mode("append").partitionBy("day").parquet(log_path)
+    dated = accepted.withColumn("day", F.to_date("created_at"))
+    dated.write.mode("append").partitionBy("day").parquet(log_path)
     rejected = records.where(~ok).withColumn("reason", reason)
     rejected.write.mode("append").parquet(quarantine_path)
-    return accepted.sparkSession.read.parquet(log_path).drop("day")
+    return accepted.sparkSession.read.schema(dated.schema).parquet(log_path).drop("day")
 
 
 def access_dataset_rows(parsed_access: DataFrame) -> DataFrame:

@@ -107,6 +107,15 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a file to a place that is still free; False if something lies there already."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = new.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(new.getParent())
+    return not fs.exists(new) and bool(fs.rename(old, new))
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     jvm = spark.sparkContext._jvm
