@@ -117,6 +117,13 @@ def parse_header_json(headers: Column) -> Column:
     return F.when(looks_like_object, parsed)
 
 
+def distinct_keys(map_col: Column) -> Column:
+    """The same map with every key once, under its last value; empty for null."""
+    keys = F.array_distinct(F.map_keys(map_col))
+    values = F.transform(keys, lambda key: F.element_at(F.filter(F.map_entries(map_col), lambda e: e["key"] == key), -1)["value"])
+    return F.coalesce(F.map_from_arrays(keys, values), F.create_map().cast("map<string,string>"))
+
+
 def last_value_of(map_col: Column, key: str) -> Column:
     """Value under an exact key, the last one when the key repeats."""
     matches = F.filter(F.map_entries(map_col), lambda e: e["key"] == F.lit(key))

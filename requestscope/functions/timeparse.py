@@ -46,6 +46,12 @@ def parse_access_time(col: Column) -> Column:
     return F.when(col.rlike(ACCESS_TIME_PATTERN) & (month_index > 0), utc)
 
 
+def wall_micros(ts: Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970, by its wall clock and in no time zone."""
+    seconds = F.unix_date(F.to_date(ts)) * F.lit(86400).cast("bigint") + F.hour(ts) * 3600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a naive datetime, independent of any time zone."""
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

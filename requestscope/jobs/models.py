@@ -99,6 +99,15 @@ def detect_and_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.detect_and_classify(C.request_events(spark, tables_dir), detector, typer, classes.labels)
 
 
+def rescore_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which logged verdicts the saved detector would change; counts per day and verdicts are written beside the rows."""
+    out = new_work_dir(spark, "rescore_history")
+    S.replay(C.prediction_log(spark, tables_dir), saved_detector(spark, tables_dir)).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.groupBy("day", "logged", "replayed").count().write.parquet(f"{out}/counts")
+    return rows.drop("day")
+
+
 def train_legacy_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
     dataset = _stored(spark, D.build_waf_labeled_dataset(C.access_rows(spark, tables_dir),
                                                          C.waf_rows(spark, tables_dir)), "legacy_training_rows")

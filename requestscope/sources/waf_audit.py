@@ -8,10 +8,12 @@ and split expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from requestscope.functions.timeparse import parse_access_time
+
 _WS = r"[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x85]"
 
 FORWARDED_FOR_PATTERN = f"X-Forwarded-For:{_WS}*([^\\n]*)"
@@ -33,8 +35,13 @@ def _first_match(col, pattern: str, group: int = 1):
     return F.when(col.rlike(pattern), F.regexp_extract(col, pattern, group))
 
 
-def parse_audit_records(records: DataFrame) -> DataFrame:
-    """One attack row per audit record: ip, request, status and first rule."""
+def audit_time() -> Column:
+    """UTC time of an audit record, from the first brackets of its first section; null if invalid."""
+    return parse_access_time(_first_match(F.col("sections.`A-audit_header`"), r"\[([^\]]*)\]"))
+
+
+def parse_audit_records(records: DataFrame, **more: Column) -> DataFrame:
+    """One attack row per audit record: ip, request, status and first rule, and any columns in ``more``."""
     b = F.col("sections.`B-request_headers`")
     f = F.col("sections.`F-response_headers`")
     h = F.col("sections.`H-audit_messages`")
@@ -49,6 +56,7 @@ def parse_audit_records(records: DataFrame) -> DataFrame:
         _first_match(h, RULE_ID_PATTERN).try_cast("int").alias("rule_id"),
         _first_match(h, RULE_MSG_PATTERN).alias("attack_type"),
         F.lit(1).alias("attack"),
+        *[column.alias(name) for name, column in more.items()],
     )
 
 
