@@ -1,18 +1,26 @@
 """Quality rules whose limits follow the corpus.
 
-Two fixed rules reject texts that are too short or mostly repetition.  For
-the rest, each language and source has its own limits: quantiles of mergeable
-KLL sketches tell what is usual there, and a document far outside is
-rejected.  The median and the nearer quartile set the limits, so a large share
-of bad documents on one side doesn't widen them.  Sketches of small groups are not trusted; these groups take the
-limits of their language, or of the whole corpus, from the merged sketches.
+Two fixed rules reject texts that are too short or mostly repetition.  The
+rest are held against what is usual where they come from: each language and
+source has a sketch of every measure, which counts documents in bins of equal
+ratio.  Such sketches merge by adding them up, into those of a language and of
+the whole corpus, and give the same quantiles on every run.
+
+A limit lies some way beyond the median, measured by the distance to a
+quartile; a bad share of under a quarter can't move either.  Small groups say
+little about themselves, so their quartiles are blended with those of their
+language, the more so the fewer documents they have; languages are blended
+with the corpus in the same way.  A few symbols, repeated lines or a repeated
+sentence happen anywhere and prove nothing: that many come on top of a limit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,22 +29,24 @@ from requestscope.llm.words import SPACE, Texts, between, combine, mix
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-MIN_GROUP = 200
-WIDTH = 5.0
-# How much farther from the median the outer tenth of a normal distribution begins than the outer quarter.
-TENTH = 1.9
+# Documents with which a group's own quartiles weigh as much as those of the larger group.
+EVEN = 200
+WIDTH = 9.5
+# Ratio of neighbouring bins of a sketch.
+GROWTH = 1.002
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Measure, the least distance between its median and outer tenth, and whether low values are bad too.
+# Measure per word, the occurrences that prove nothing, and whether low values are bad too.
 MEASURES = {
-    "chars_per_word": (0.3, True),
-    "symbols_per_word": (0.01, False),
-    "dup_lines_per_word": (0.002, False),
-    "repeated_share": (0.03, False),
+    "word_chars": (0, True),
+    "n_symbols": (5, False),
+    "n_dup_lines": (5, False),
+    "n_repeat_words": (50, False),
 }
+_NOTHING = -(1 << 30)
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,26 +98,52 @@ def word_statistics(text: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in np.concatenate(parts).T], list(_COUNTS))
 
 
-def _measures(counts: str) -> dict[str, Column]:
-    words = F.greatest(F.col(f"{counts}.n_words"), F.lit(1)).cast("double")
-    return {"chars_per_word": F.col(f"{counts}.word_chars") / words, "symbols_per_word": F.col(f"{counts}.n_symbols") / words,
-            "dup_lines_per_word": F.col(f"{counts}.n_dup_lines") / words,
-            "repeated_share": F.col(f"{counts}.n_repeat_words") / words}
+def _sketches(counted: DataFrame) -> DataFrame:
+    """lang, source, measure, bin, n: how many documents of each group fall into each bin of each measure."""
+    def bin_of(measure: str) -> Column:
+        value = F.col(f"counts.{measure}") / F.col("counts.n_words")
+        return F.when(value > 0, F.floor(F.ln(value) / float(np.log(GROWTH)))).otherwise(_NOTHING).cast("int")
 
+    bins = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), bin_of(m).alias("bin")) for m in MEASURES]))
+    return (counted.select("doc.lang", "doc.source", bins.alias("x")).groupBy("lang", "source", "x.measure", "x.bin")
+            .agg(F.count(F.lit(1)).alias("n")))
 
-def _limits(sketches: str = "") -> list[Column]:
-    """Lower and upper limit of each measure from its sketch."""
-    out = []
-    for name, (least, both) in MEASURES.items():
-        at = {q: F.kll_sketch_get_quantile_double(f"{sketches}{name}", F.lit(q)) for q in (0.25, 0.5, 0.75)}
-        spread = WIDTH * F.greatest(TENTH * F.least(at[0.5] - at[0.25], at[0.75] - at[0.5]), F.lit(least))
-        high = at[0.5] + spread
-        low = at[0.5] - spread if both else F.lit(float("-inf"))
-        out.append(F.struct(low.alias("low"), high.alias("high")).alias(name))
-    return out
 
+def _quartiles(sketches: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and measure: n, the median ``mid`` and the distance ``spread`` to a quartile.
 
-def judge(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+    Where low values are bad too, that is the nearer quartile, else the upper one.
+    """
+    merged = sketches.groupBy(*group, "measure", "bin").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group, "measure")
+    placed = merged.withColumns({"upto": F.sum("n").over(whole.orderBy("bin")), "all": F.sum("n").over(whole)})
+    value = F.when(F.col("bin") > _NOTHING, F.exp((F.col("bin") + 0.5) * float(np.log(GROWTH)))).otherwise(0.0)
+    at = {q: F.min(F.when(F.col("upto") >= F.col("all") * q, value)) for q in (0.25, 0.5, 0.75)}
+    up, down = at[0.75] - at[0.5], at[0.5] - at[0.25]
+    both = F.col("measure").isin(*[m for m, (_, low) in MEASURES.items() if low])
+    return placed.groupBy(*group, "measure").agg(F.first("all").alias("n"), at[0.5].alias("mid"), up.alias("up"), F.least(up, down).alias("near")).select(
+        *group, "measure", "n", "mid", F.when(both, F.col("near")).otherwise(F.col("up")).alias("spread"))
+
+
+def _blended(own: DataFrame, larger: DataFrame, shared: Sequence[str], even: int) -> DataFrame:
+    """``own`` with its quartiles drawn towards those of the larger groups, whose columns are ``shared``."""
+    other = larger.select(*[F.col(c).alias(f"_{c}") for c in (*shared, "measure", "mid", "spread")])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in (*shared, "measure")]
+    trust = F.col("n") / (F.col("n") + even)
+    return own.join(other, same).select(*[c for c in own.columns if c not in ("mid", "spread")],
+                                        *[(trust * F.col(c) + (1 - trust) * F.col(f"_{c}")).alias(c) for c in ("mid", "spread")])
+
+
+def usual_limits(counted: DataFrame, even: int = EVEN) -> DataFrame:
+    """lang, source and, for each measure, a struct of the low and high limit per word."""
+    sketches = stored(_sketches(counted), "quality_sketches")
+    langs = _blended(_quartiles(sketches, ["lang"]), _quartiles(sketches, []), [], even)
+    groups = _blended(_quartiles(sketches, ["lang", "source"]), langs, ["lang"], even)
+    ends = F.struct((F.col("mid") - WIDTH * F.col("spread")).alias("low"), (F.col("mid") + WIDTH * F.col("spread")).alias("high"))
+    return groups.groupBy("lang", "source").agg(*[F.max(F.when(F.col("measure") == m, ends)).alias(m) for m in MEASURES])
+
+
+def judge(docs: DataFrame, even: int = EVEN) -> DataFrame:
     """``doc`` (the whole row), ``counts``, ``base_failed`` and ``kept`` for every document.
 
     Needs text, lang and source; null languages and sources form groups of
@@ -118,29 +154,18 @@ def judge(docs: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
     words = F.col("counts.n_words")
     failed = (words < MIN_WORDS) | (F.col("counts.n_repeat_words") > MAX_REPEATED * words)
     measured = counted.withColumn("base_failed", failed)
-    names = list(MEASURES)
-    usual = measured.where(~F.col("base_failed")).select("doc.lang", "doc.source", *[
-        c.alias(n) for n, c in _measures("counts").items()])
-    groups = stored(usual.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(n).alias(n) for n in names]), "quality_sketches")
-    merged = [F.kll_merge_agg_double(n).alias(n) for n in names]
-    langs = groups.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    corpus = groups.agg(F.sum("n").alias("n"), *merged).where("n > 0").select(*_limits()).first()
-    if corpus is None:  # no document passes the fixed rules
-        return measured.withColumn("kept", F.lit(False))
-    corpus = {n: F.struct(F.lit(corpus[n]["low"]).alias("low"), F.lit(corpus[n]["high"]).alias("high")) for n in names}
-    by_lang = langs.where(F.col("n") >= min_group).select(F.col("lang").alias("of_lang"), F.struct(*_limits()).alias("lang_limits"))
-    by_group = groups.select("lang", "source", F.when(F.col("n") >= min_group, F.struct(*_limits())).alias("own"))
-    limits = stored(by_group.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")), "left").select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.coalesce("own", "lang_limits").alias("limits")),
-        "quality_limits")
+    limits = stored(usual_limits(measured.where(~F.col("base_failed")), even).select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*MEASURES).alias("limits")), "quality_limits")
     joined = measured.join(limits, F.col("doc.lang").eqNullSafe(F.col("of_lang"))
                            & F.col("doc.source").eqNullSafe(F.col("of_source")), "left")
-    usual_here = F.lit(True)
-    for name, value in _measures("counts").items():
-        limit = F.coalesce(F.col(f"limits.{name}"), corpus[name])
-        usual_here = usual_here & value.between(limit["low"], limit["high"])
-    return joined.select("doc", "counts", "base_failed", (~F.col("base_failed") & usual_here).alias("kept"))
+    usual = F.lit(True)
+    for measure, (few, low_is_bad) in MEASURES.items():
+        count, limit = F.col(f"counts.{measure}"), F.col(f"limits.{measure}")
+        usual = usual & (count <= limit["high"] * words + few)
+        if low_is_bad:
+            usual = usual & (count >= limit["low"] * words - few)
+    # A group without limits has no document that passes the fixed rules.
+    return joined.select("doc", "counts", "base_failed", (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"))
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

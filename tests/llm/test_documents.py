@@ -1,5 +1,6 @@
 """Mixing, sharding, line removal, quality rules and near duplicates on small made-up texts."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -94,13 +95,25 @@ def test_lines_of_many_sites_go(spark):
     assert lines.cut_widespread_lines(table(spark, rows).limit(0)).count() == 0
 
 
-def test_long_passages_of_two_and_three_sites_go(spark):
+def test_long_passages_of_two_and_three_sites_stay_in_one_place(spark):
     passages = {k: " ".join(f"p{k}x{i}" for i in range(60)) for k in (1, 2, 3)}
     rows = [(10 * k + i, f"{passages[k]}\nown words {k} {i}\nshort line {k}", f"s{i}") for k in (2, 3) for i in range(k)]
     rows += [(10 + i, f"{passages[1]}\nown words 1 {i}", "s0") for i in range(2)]
     rows += [(40 + i, "Title\n" + " ".join(f"copy{j}" for j in range(60)), f"s{i}") for i in range(2)]
     found = {r["doc"]["doc_id"]: r["clean_text"] for r in lines.cut_widespread_lines(table(spark, rows)).collect()}
-    assert found == {i: f"own words {i // 10} {i % 10}\nshort line {i // 10}" if i // 10 in (2, 3) else t for i, t, _ in rows}
+    assert found == {i: f"own words {i // 10} {i % 10}\nshort line {i // 10}" if i in (21, 31, 32) else t for i, t, _ in rows}
+
+
+@pytest.mark.parametrize("sites", [2, 3, 12])
+def test_no_paragraph_of_an_article_is_lost(spark, sites):
+    article = [" ".join(f"par{p}w{i}" for i in range(55)) for p in range(5)]
+    rows = [(i, "\n".join([*article, f"printed by site {i}"]), f"s{i}") for i in range(sites)]
+    rows += [(50, rows[0][1], "s7"), (None, "\n".join([article[4], "a row without id"]), "s8")]
+    found = [r["clean_text"] for r in lines.cut_widespread_lines(table(spark, rows)).collect()]
+    for p, paragraph in enumerate(article):
+        # The exact copy of the first text stays one; the last paragraph stays with the row that sorts first.
+        assert sum(text.count(paragraph) for text in found) == (2 if p < 4 else 1)
+    assert all(any(f"printed by site {i}" in text for text in found) for i in range(sites))
 
 
 def test_shared_lines_go_whatever_their_share(spark):
@@ -148,6 +161,52 @@ def test_a_large_bad_share_does_not_widen_the_limits(spark):
     assert {r["doc"]["doc_id"] for r in rows if r["kept"]} == {i for i in range(300) if i % 5}
 
 
+def brute_verdicts(docs, even=200):
+    """Verdicts from the definition: quartiles of 0.2 % wide bins, blended by group size."""
+    rows = [(lang, source, brute_counts(text)) for text, lang, source in docs]
+    fine = [r[2][0] >= 50 and r[2][4] <= 0.5 * r[2][0] for r in rows]
+    log = math.log(1.002)
+
+    def quartiles(k, members):
+        bins = sorted(math.floor(math.log(c[k] / c[0]) / log) if c[k] else -math.inf for c in members)
+        at = [math.exp((bins[math.ceil(q * len(bins)) - 1] + 0.5) * log) for q in (0.25, 0.5, 0.75)]
+        return at[1], min(at[1] - at[0], at[2] - at[1]) if k == 1 else at[2] - at[1]
+
+    def blend(n, own, other):
+        return [n / (n + even) * a + even / (n + even) * b for a, b in zip(own, other)]
+
+    def usual(lang, source, counts):
+        for k, few in ((1, 0), (2, 5), (3, 5), (4, 50)):
+            levels = [[r[2] for r, ok in zip(rows, fine) if ok and r[:n] == (lang, source)[:n]] for n in range(3)]
+            found = quartiles(k, levels[0])
+            for members in levels[1:]:
+                found = blend(len(members), quartiles(k, members), found)
+            mid, spread = found
+            if counts[k] > (mid + 9.5 * spread) * counts[0] + few or k == 1 and counts[k] < (mid - 9.5 * spread) * counts[0]:
+                return False
+        return True
+
+    return [ok and usual(*r) for r, ok in zip(rows, fine)]
+
+
+def test_verdicts_follow_each_source(spark):
+    rng = random.Random(8)
+
+    def text(symbols):
+        return " ".join(rng.choice(["lorem", "ipsum", "dolor", "sit"]) + str(rng.randrange(900)) + "&" * (rng.random() < symbols) for _ in range(150))
+
+    # Half of the texts of "forum" are full of symbols, as is usual there; so is a fifth of "news".
+    made = [(text(rng.choice([0.2, 0.5])), "en", "forum") for _ in range(150)] + [(text(0.45 if i % 5 == 0 else 0), "en", "news") for i in range(150)]
+    made += [(text(0), "en", f"site{i % 5}") for i in range(500)]
+    made += [(text(0), "de", None) for _ in range(20)] + [(text(0.5), None, "forum"), ("short", "fr", "x"), (None, None, None)]
+    docs = spark.createDataFrame([(i, *row, 0, "x", "y") for i, row in enumerate(made)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars int, size string, doc string")
+    runs = [{r["doc"]["doc_id"]: r["kept"] for r in quality.judge(docs.repartition(n)).collect()} for n in (1, 7)]
+    assert runs[0] == runs[1] == dict(enumerate(brute_verdicts(made)))
+    assert sum(runs[0][i] for i in range(150)) >= 145
+    assert [runs[0][150 + i] for i in range(150)] == [i % 5 > 0 for i in range(150)]
+
+
 def brute_groups(texts):
     sets = {}
     for i, text in texts.items():
