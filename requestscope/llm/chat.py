@@ -7,7 +7,7 @@ System turns stay system turns and speak for nobody.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestscope.session import read_table
@@ -18,7 +18,7 @@ _OPEN, _CLOSE = "<|im_start|>", "<|im_end|>"
 _RENDERED = f"""transform(turns, t -> named_struct(
     'head', concat('{_OPEN}', case when t.speaker = 'system' then 'system'
                                    when t.speaker = perspective then 'assistant'
-                                   else concat('user name=', t.speaker) end, '\\n'),
+                                   else concat('user name=', t.name) end, '\\n'),
     'body', concat(t.text, '{_CLOSE}'),
     'trained', t.speaker = perspective))"""
 
@@ -31,6 +31,10 @@ _SPANS = """aggregate(segments,
     state -> state.spans)"""
 
 
+def _harmless(text: Column) -> Column:
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One row per conversation, participant and part of the conversation.
 
@@ -41,13 +45,15 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     row grows without limit; turns without a number form the last part.
     Turns that share a number are ordered by speaker and text, and repeated
     rows stay.  A null role speaks as ``unknown``, a null text is empty, and
-    ``<|`` in a text is broken up so that it can't pose as a marker.  A
+    ``<|`` in a text or name is broken up so that it can't pose as a marker;
+    neither can a line break in a name, which becomes a space.  A
     conversation with system turns alone has no participant and no row.
     """
+    speaker = F.coalesce("role", F.lit("unknown"))
     said = turns.select(
         "conv_id", F.floor(F.coalesce(F.col("turn") / part_turns, F.lit(2.0 ** 53))).alias("part"),
-        F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-                 F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).alias("turn"))
+        F.struct("turn", speaker.alias("speaker"), _harmless(F.coalesce("text", F.lit(""))).alias("text"),
+                 F.regexp_replace(_harmless(speaker), r"\s+", " ").alias("name")).alias("turn"))
     parts = said.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     people = (said.where(F.col("turn.speaker") != "system")
               .groupBy(F.col("conv_id").alias("of"), F.col("turn.speaker").alias("perspective")).agg(F.lit(1).alias("_one")))

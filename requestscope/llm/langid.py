@@ -193,16 +193,20 @@ def _shares(rates: np.ndarray, scale: float) -> np.ndarray:
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> Models | None:
     """Models from (doc_id, text, lang), fitted on at most ``sample_docs`` documents a language.
 
-    The sample takes the documents with the smallest hashes among those of at
-    most ``sample_chars`` characters, so its size is bounded.  Four fifths
-    train the models and the rest calibrate them.  Rows without letters or
-    language teach nothing; None if there are no others.
+    The sample takes the documents with the smallest hashes, and of each at most
+    ``sample_chars`` characters from a place that the hash picks.  Only hashes
+    are ranked; texts are fetched for those chosen.  Four fifths train the
+    models and the rest calibrate them.  Repeated rows count once.  Rows without
+    letters or language teach nothing; None if there are no others.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "text")
-    usable = F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}")) & (F.length("text") <= sample_chars)
-    sample = (labelled.where(usable).select("lang", "text", F.row_number().over(order).alias("place"))
-              .where(F.col("place") <= sample_docs).groupBy("lang")
-              .agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("texts")).orderBy("lang").collect())
+    keyed = labelled.where(F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}"))).select(
+        "lang", "text", F.xxhash64("doc_id", "text").alias("key"))
+    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = keyed.select("lang", "key", place.alias("place")).where(F.col("place") <= sample_docs).distinct()
+    room = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod("key", room) + 1).cast("int"), F.lit(sample_chars))
+    sample = (keyed.join(chosen, ["lang", "key"]).select("lang", "place", piece.alias("text")).dropDuplicates(["lang", "place"])
+              .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("texts")).orderBy("lang").collect())
     if not sample:
         return None
     texts = {row["lang"]: [x["text"] for x in row["texts"]] for row in sample}
