@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestscope.functions.timeparse import parse_client_time
-from requestscope.session import table_path
+from requestscope.session import new_work_dir, table_path
 from requestscope.sources import tables
 from requestscope.sources.access_log import parse_access_lines
 from requestscope.sources.cleaning import clean_requests
@@ -45,6 +45,13 @@ def cleaned_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_requests(request_export(spark, tables_dir))
 
 
+def stored_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned exports, written once for jobs that read them several times."""
+    out = new_work_dir(spark, "cleaned_exports")
+    cleaned_exports(spark, tables_dir).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def client_days(log: DataFrame):
     """First and last day of parseable client time in a log (one small aggregate)."""
     day = F.to_date(parse_client_time(F.col("timestamp")))

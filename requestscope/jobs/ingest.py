@@ -68,13 +68,13 @@ def load_day_export(spark: SparkSession, tables_dir: str, date=None) -> DataFram
 def build_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored 23-feature training table (appended without duplicates)."""
     out = new_work_dir(spark, "training_features")
-    features = D.build_training_features(C.cleaned_exports(spark, tables_dir))
+    features = D.build_training_features(C.stored_exports(spark, tables_dir))
     return D.append_distinct(features, out)
 
 
 def training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same rows unstored, for jobs that read them as their input."""
-    return D.build_training_features(C.cleaned_exports(spark, tables_dir)).dropDuplicates()
+    return D.build_training_features(C.stored_exports(spark, tables_dir)).dropDuplicates()
 
 
 def daily_feature_refresh(spark: SparkSession, tables_dir: str, first_day=None, last_day=None,
@@ -132,7 +132,7 @@ def rule_attack_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attack_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.attack_training_rows(C.cleaned_exports(spark, tables_dir))
+    return D.attack_training_rows(C.stored_exports(spark, tables_dir))
 
 
 def load_training_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def _labelled_features(spark, tables_dir) -> DataFrame:
     """Training rows whose cleaned label is present (IP statistics over all cleaned rows)."""
-    clean = C.cleaned_exports(spark, tables_dir).withColumn("_labelled", F.col("label").isNotNull())
+    clean = C.stored_exports(spark, tables_dir).withColumn("_labelled", F.col("label").isNotNull())
     rows = D.featurize(clean, extra_cols=["_labelled"])
     return _stored(spark, rows.where(F.col("_labelled")).drop("_labelled").dropDuplicates(), "detector_training_rows")
 
@@ -72,7 +72,7 @@ def saved_detector(spark: SparkSession, tables_dir: str) -> PipelineModel:
 
 def train_attack_typer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-class holdout report of the typer; the typer is saved with its class names."""
-    rows = _stored(spark, D.attack_training_rows(C.cleaned_exports(spark, tables_dir)), "typer_training_rows")
+    rows = _stored(spark, D.attack_training_rows(C.stored_exports(spark, tables_dir)), "typer_training_rows")
     model, indexer, holdout, assigned = TR.train_attack_typer(rows, typer_path(spark, tables_dir))
     names = list(indexer.labels)
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("class_index").cast("int") + 1)

@@ -60,30 +60,65 @@ def filter_predictions(log: DataFrame, date_from=None, date_to=None, labeled=Non
     return out
 
 
-def _page(df: DataFrame, page: int, page_size: int, columns) -> DataFrame:
+def _around(df: DataFrame, unit: str, length: dt.timedelta, first: int, size: int) -> tuple[DataFrame, int, int]:
+    """The days (or minutes) that hold the rows from position ``first`` on.
+
+    Newest rows come first.  Also gives that position within them, and the number of all rows.
+    """
+    at = F.col("created_at")
+    counts = df.groupBy(F.date_trunc(unit, at).cast("timestamp_ntz").alias("start")).count().orderBy(F.desc("start"))
+    total, before, held = 0, 0, []
+    for start, rows in counts.collect():  # one row for each day, or each minute of the days that hold a page
+        if total + rows <= first:
+            before += rows
+        elif total < first + size:
+            held.append(start)
+        total += rows
+    if not held:
+        return df.limit(0), 0, total
+    # Rows without a time come last.
+    newest = at.isNull() if held[0] is None else at < ntz_literal(held[0] + length)
+    oldest = newest | at.isNull() if held[-1] is None else newest & (at >= ntz_literal(held[-1]))
+    return df.where(oldest), first - before, total
+
+
+def _page(df: DataFrame, page: int, page_size: int, columns, after=None) -> DataFrame:
+    """One page, newest first: number ``page``, or the rows after the one whose (created_at, id) is ``after``.
+
+    A page deep in the list is found by counting rows per day and minute, so
+    no task has to sort or hold the pages before it.
+    """
     if page < 1:
         raise ValueError("page must be >= 1")
     if not 1 <= page_size <= MAX_PAGE_SIZE:
         raise ValueError(f"page_size must be between 1 and {MAX_PAGE_SIZE}")
-    total = df.count()
-    ordered = df.orderBy(F.col("created_at").desc(), F.col("id").desc())
-    return (ordered.offset((page - 1) * page_size).limit(page_size)
-            .select(*columns, F.lit(total).cast("bigint").alias("total")))
+    if after is not None:
+        at, last = ntz_literal(after[0]), F.lit(after[1])
+        rows, skipped, total = df.where((F.col("created_at") < at) | (F.col("created_at") == at) & (F.col("id") < last)), 0, df.count()
+    else:
+        rows, skipped, total = _around(df, "day", dt.timedelta(days=1), (page - 1) * page_size, page_size)
+        if skipped:
+            rows, skipped, _ = _around(rows, "minute", dt.timedelta(minutes=1), skipped, page_size)
+    ordered = rows.orderBy(F.col("created_at").desc(), F.col("id").desc())
+    return ordered.offset(skipped).limit(page_size).select(*columns, F.lit(total).cast("bigint").alias("total"))
 
 
 def list_predictions(log: DataFrame, date_from=None, date_to=None, labeled=None, page: int = 1,
-                     page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One page of logged predictions, newest first, with the filtered total."""
+                     page_size: int = DEFAULT_PAGE_SIZE, after=None) -> DataFrame:
+    """One page of logged predictions, newest first, with the filtered total.
+
+    ``after``, the created_at and id of the last row shown, gives the next page whatever has been logged since.
+    """
     rows = filter_predictions(log, date_from, date_to, labeled)
-    return _page(rows, page, page_size, log.columns)
+    return _page(rows, page, page_size, log.columns, after)
 
 
 def list_classified_attacks(log: DataFrame, date_from=None, date_to=None, attack_type=None,
-                            page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """One page of predicted attacks (null types included unless a type is set)."""
+                            page: int = 1, page_size: int = DEFAULT_PAGE_SIZE, after=None) -> DataFrame:
+    """One page of predicted attacks (null types included unless a type is set); ``after`` as in ``list_predictions``."""
     rows = filter_predictions(log, date_from, date_to, attack_type=attack_type) \
         .where(F.col("prediction") == "Attack")
-    return _page(rows, page, page_size, CLASSIFIED_ATTACK_COLUMNS)
+    return _page(rows, page, page_size, CLASSIFIED_ATTACK_COLUMNS, after)
 
 
 def prediction_summary(log: DataFrame, date_from=None, date_to=None) -> DataFrame:

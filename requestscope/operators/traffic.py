@@ -56,19 +56,18 @@ def _with_day_context(series: DataFrame, context_rows: int) -> DataFrame:
     """Each minute in its own day group, plus the last minutes of the previous
     day copied into the next day's group as context (``_ctx`` true)."""
     day = F.to_date("minute")
-    own = series.withColumns({"_grp": day, "_ctx": F.lit(False)})
-    minute_of_day = F.hour("minute") * 60 + F.minute("minute")
-    tail = (series.where(minute_of_day >= 1440 - context_rows)
-                  .withColumns({"_grp": F.date_add(day, 1), "_ctx": F.lit(True)}))
-    return own.unionByName(tail)
+    own = F.struct(day.alias("_grp"), F.lit(False).alias("_ctx"))
+    next_day = F.struct(F.date_add(day, 1).alias("_grp"), F.lit(True).alias("_ctx"))
+    is_last = F.hour("minute") * 60 + F.minute("minute") >= 1440 - context_rows
+    groups = F.explode(F.when(is_last, F.array(own, next_day)).otherwise(F.array(own)))
+    return series.withColumn("_in", groups).select(*series.columns, "_in._grp", "_in._ctx")
 
 
 def rolling_zscores(series: DataFrame, value_col: str = "requests", rows: int = ROLLING_ROWS) -> DataFrame:
     """z over the ``rows`` rows ending at each minute (itself included), and
     ``baseline_z`` over the ``rows`` rows before it.  The series must be dense
     (one row per minute)."""
-    # The dense series (one row per minute) feeds both halves of the union.
-    grouped = _with_day_context(series.persist(), rows)
+    grouped = _with_day_context(series, rows)
     order = Window.partitionBy("_grp").orderBy("minute")
     cur = order.rowsBetween(-(rows - 1), 0)
     prev = order.rowsBetween(-rows, -1)

@@ -8,6 +8,7 @@ deduplication, which must remember every transaction id it has seen.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 
 from requestscope.functions.timeparse import ntz_literal
 from requestscope.operators.corrections import VALID_LABELS, apply_label_corrections
-from requestscope.operators.traffic import SPIKE_Z, rolling_zscores, minute_spine
+from requestscope.operators.traffic import ROLLING_ROWS, SPIKE_Z, minute_spine, rolling_zscores
 from requestscope.session import list_dir
 from requestscope.streaming.core import carried_over, latest_versions, versioned_batches
 
@@ -59,7 +60,7 @@ MINUTE_SCHEMA = T.StructType([T.StructField("minute", T.TimestampNTZType()), T.S
 BURST_SCHEMA = T.StructType([T.StructField("ip", T.StringType()), T.StructField("minute", T.TimestampNTZType()),
                              T.StructField("requests", T.LongType())])
 SPIKE_SCHEMA = T.StructType([T.StructField("minute", T.TimestampNTZType()), T.StructField("requests", T.LongType()),
-                             T.StructField("baseline_z", T.DoubleType()), T.StructField("alert", T.BooleanType())])
+                             T.StructField("baseline_z", T.DoubleType())])
 
 
 def start_requests_per_minute(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
@@ -94,41 +95,63 @@ def open_ip_bursts(spark: SparkSession, checkpoint: str, threshold: int = BURST_
         ip.alias("ip"), window["start"].cast("timestamp_ntz").alias("minute"), requests.alias("requests"))
 
 
+def next_spikes(recent: DataFrame, closed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Alerts among newly closed minutes, and the last ten minutes for those to come.
+
+    ``recent`` holds the ten minutes before; minutes without messages count as 0.
+    """
+    spark = closed.sparkSession
+    known = recent.unionByName(closed)
+    first, last = known.agg(F.min("minute"), F.max("minute")).first()
+    before = recent.agg(F.max("minute")).first()[0]
+    if first is None:
+        return closed.select("minute", "requests", F.lit(0.0).alias("baseline_z")), recent
+    dense = minute_spine(spark, first, last).join(known, "minute", "left").select(
+        "minute", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"))
+    new = F.lit(True) if before is None else F.col("minute") > ntz_literal(before)
+    spikes = rolling_zscores(dense).where(new & (F.col("baseline_z") > SPIKE_Z)).select("minute", "requests", "baseline_z")
+    return spikes, dense.where(F.col("minute") > ntz_literal(last - dt.timedelta(minutes=ROLLING_ROWS)))
+
+
 def start_traffic_spike_alerts(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
-    """Per-minute counts (versioned) plus alert states re-evaluated for the
-    minutes whose 10-minute baseline a batch changed."""
+    """Write each alert once, when the watermark says that its minute is complete.
+
+    Every batch leaves the last ten minutes to the next one, so nothing older is read again.
+    """
     spark = events.sparkSession
-    counts_sink, alerts_sink = f"{sink}/counts", f"{sink}/alerts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{counts_sink}/batch_id={batch_id}")
-        changed = batch.agg(F.min("minute")).first()[0]
-        if changed is None:
-            return
-        counts = latest_versions(spark, counts_sink, ["minute"], MINUTE_SCHEMA)
-        first, last = counts.agg(F.min("minute"), F.max("minute")).first()
-        lo = max(first, changed - dt.timedelta(minutes=11))
-        spine = minute_spine(spark, lo, last)
-        dense = spine.join(counts, "minute", "left").fillna(0, ["requests"])
-        z = rolling_zscores(dense.select("minute", F.col("requests").cast("bigint").alias("requests")))
-        # The first minute of the whole series has no baseline: keep it null
-        # unless ten real minutes precede a row.
-        ten_before = F.col("minute") >= ntz_literal(first + dt.timedelta(minutes=10))
-        states = z.where(F.col("minute") >= ntz_literal(changed)).select(
-            "minute", "requests", F.when(ten_before, F.col("baseline_z")).alias("baseline_z"))
-        states = states.withColumn("alert", F.coalesce(F.col("baseline_z") > SPIKE_Z, F.lit(False)))
-        states.write.mode("overwrite").parquet(f"{alerts_sink}/batch_id={batch_id}")
+        closed = batch.persist()
+        try:
+            if closed.isEmpty():
+                return
+            spikes, last = next_spikes(carried_over(spark, f"{sink}/recent", batch_id, MINUTE_SCHEMA), closed)
+            spikes.write.mode("overwrite").parquet(f"{sink}/alerts/batch_id={batch_id}")
+            last.write.mode("overwrite").parquet(f"{sink}/recent/batch_id={batch_id}")
+        finally:
+            closed.unpersist()
 
     writer = minute_count_stream(events).writeStream.foreachBatch(write) \
-        .option("checkpointLocation", checkpoint).outputMode("update")
+        .option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_traffic_spike_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    states = latest_versions(spark, f"{sink}/alerts", ["minute"], SPIKE_SCHEMA)
-    return states.where(F.col("alert")).select("minute", "requests", "baseline_z").orderBy("minute")
+    """Alerts written so far."""
+    if not list_dir(spark, f"{sink}/alerts"):
+        return spark.createDataFrame([], SPIKE_SCHEMA)
+    return spark.read.schema(SPIKE_SCHEMA).parquet(f"{sink}/alerts").select(*SPIKE_SCHEMA.fieldNames())
+
+
+def open_traffic_spikes(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Spikes in the last minutes of a stopped stream, read from its state; the stream writes them when it goes on."""
+    counts = spark.read.format("statestore").load(checkpoint)
+    window = F.col("key")[counts.schema["key"].dataType.fieldNames()[0]]
+    requests = F.col("value")[counts.schema["value"].dataType.fieldNames()[0]]
+    still_open = counts.select(window["start"].cast("timestamp_ntz").alias("minute"), requests.alias("requests"))
+    return next_spikes(carried_over(spark, f"{sink}/recent", sys.maxsize, MINUTE_SCHEMA), still_open)[0]
 
 
 def slots_of_requests(events: DataFrame) -> DataFrame:
