@@ -282,7 +282,8 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("id"), "text_hash", "n_shingles").distinct()
     rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
     kept = rows.join(groups, F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text_hash")))
-    return kept.select("doc.*")
+    # The join has brought equal rows together already.
+    return kept.dropDuplicates(["id", "hash"]).select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

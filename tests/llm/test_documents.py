@@ -250,4 +250,4 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     docs = table(spark, [(1, text, "a"), (1, text, "a"), (None, text, "b"), (None, None, None)])
     found = sorted((r["doc_id"] or 0, r["component_id"]) for r in jaccard.near_duplicate_groups(docs).where("n_shingles > 0").collect())
     assert found == [(0, 1), (1, 1), (1, 1)]
-    assert sorted(r["text"] or "" for r in jaccard.keep_one_each(docs).collect()) in (["", text], ["", text, text])
+    assert sorted(r["text"] or "" for r in jaccard.keep_one_each(docs).collect()) == ["", text]
