@@ -1,7 +1,9 @@
 """The training-corpus pipeline: from raw documents to token ids.
 
 Each stage reads what the one before it wrote, and its decisions hold for
-all later ones.
+all later ones.  Documents need doc_id, text, lang and source; further columns
+come along, and ``n_chars`` follows the text.  Null and empty texts go with the
+first stage, of repeated rows one stays, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -21,10 +23,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that many sources share."""
+    """All documents, without the lines that many sources share; a long passage stays in one of them."""
     cut = lines.cut_widespread_lines(docs)
-    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
-    return cut.select(*[new[c].alias(c) if c in new else F.col(f"doc.`{c}`") for c in docs.columns])
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text")}
+    return cut.select(*[new[f.name].cast(f.dataType).alias(f.name) if f.name in new else F.col(f"doc.`{f.name}`") for f in docs.schema])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
