@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from requestscope.llm.storage import documents, in_small_batches
+from requestscope.llm.storage import documents, in_small_batches, stored
 from requestscope.llm.words import is_latin, mix
 
 ORDER = 4
@@ -202,7 +202,8 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int
     keyed = labelled.where(F.col("lang").isNotNull() & F.regexp_like("text", F.lit(r"\p{L}"))).select(
         "lang", "text", F.xxhash64("doc_id", "text").alias("key"))
     place = F.dense_rank().over(Window.partitionBy("lang").orderBy("key"))
-    chosen = keyed.select("lang", "key", place.alias("place")).where(F.col("place") <= sample_docs).distinct()
+    # Stored, this short list has a known size, and no text needs to be shuffled to meet it.
+    chosen = stored(keyed.select("lang", "key", place.alias("place")).where(F.col("place") <= sample_docs).distinct(), "language_sample")
     room = F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1
     piece = F.substring("text", (F.pmod("key", room) + 1).cast("int"), F.lit(sample_chars))
     sample = (keyed.join(chosen, ["lang", "key"]).select("lang", "place", piece.alias("text")).dropDuplicates(["lang", "place"])
