@@ -44,7 +44,7 @@ def test_cross_validation_gives_every_fold(features):
 
 
 def test_sweep_picks_one_configuration(spark, features, scratch):
-    useless = BoostConfig("useless", 1, 1, 0.3, 1.0, 1.0, {"minInfoGain": 0.99})
+    useless = BoostConfig("useless", 1, 1, 0.3, 1.0, 1.0, min_gain=1e9)
     rows = training.hyperparameter_sweep(features, f"{scratch}/best", (useless, SMALL, BoostConfig("same", 3, 3, 0.3, 1.0, 1.0)))
     assert [(r["run_name"], r["passed"], r["best"]) for r in rows] == [("useless", False, False), ("small", True, True), ("same", True, False)]
     assert PipelineModel.load(f"{scratch}/best").stages[-1].getNumTrees == 3
