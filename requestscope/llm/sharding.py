@@ -8,10 +8,13 @@ overfull shards move; records are never hashed anew.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from requestscope.llm.storage import documents, stored
+from requestscope.session import list_dir, path_exists, stable_work_dir
 
 SLOTS = 4096
 SHARDS = 8
@@ -61,10 +64,35 @@ def edit_slot_map(sizes: DataFrame, shards: int = SHARDS, previous: DataFrame |
     return placed.select("version", F.inline("placed"))
 
 
+def latest_slot_map(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest complete version below a folder of slot maps, or None.
+
+    Maps of interrupted runs and of empty tables are passed over.
+    """
+    for name in reversed(list_dir(spark, folder)):
+        if path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            slot_map = spark.read.parquet(f"{folder}/{name}")
+            if not slot_map.isEmpty():
+                return slot_map
+    return None
+
+
+def store_next_version(slot_map: DataFrame, folder: str, previous: DataFrame | None) -> DataFrame:
+    """Write a slot map beside its earlier versions, which stay as they are, and read it back."""
+    last = previous.agg(F.max("version")).first()[0] if previous is not None else None
+    path = f"{folder}/{(last or 0) + 1:09d}-{uuid.uuid4().hex}"
+    slot_map.write.parquet(path)
+    return slot_map.sparkSession.read.schema(slot_map.schema).parquet(path)
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS, previous: DataFrame | None = None,
-                    slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+                    slots: int = SLOTS, map_folder: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Documents with their shard and position, and the stored slot map.
 
+    With a ``map_folder``, the newest map in it is edited (unless ``previous``
+    is given) and the next version is stored there: on a later run only the
+    slots of shards that have become too full move.
+
     The first table has ``doc_id``, size (UTF-8 bytes of the text plus one, a
     null text having none), text_crc32, virtual_slot, shard, and position: a
     gapless number from 0 within the shard.  Equal rows take neighbouring
@@ -74,7 +102,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, previous: DataFrame |
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
         virtual_slot(slots).alias("virtual_slot"))
-    slot_map = stored(edit_slot_map(slot_sizes(records), shards, previous), "slot_map")
+    if map_folder and previous is None:
+        previous = latest_slot_map(docs.sparkSession, map_folder)
+    edited = edit_slot_map(slot_sizes(records), shards, previous)
+    slot_map = store_next_version(edited, map_folder, previous) if map_folder else stored(edited, "slot_map")
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slot_map.select("virtual_slot", "shard", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first"))
     inside = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_crc32", "size")
@@ -85,7 +116,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, previous: DataFrame |
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents over the production shards, of nearly equal bytes."""
-    placed, _ = shard_documents(documents(spark, tables_dir))
+    """All documents over the production shards, of nearly equal bytes.
+
+    Each run edits the slot map that the run before it left for these tables.
+    """
+    placed, _ = shard_documents(documents(spark, tables_dir), map_folder=stable_work_dir(spark, "slot_maps", tables_dir))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -1,6 +1,7 @@
 """Mixing, sharding, line removal, quality rules and near duplicates on small made-up texts."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -81,6 +82,26 @@ def test_shards_are_even_and_gapless(spark):
     assert sum(r["bytes"] for r in moved) < 0.12 * sum(r["bytes"] for r in new)
 
 
+def test_later_runs_edit_the_stored_slot_map(spark, scratch):
+    docs = spark.createDataFrame([(i, "w" * (i % 90)) for i in range(2000)], "doc_id long, text string")
+    folder = f"{scratch}/maps"
+    _, first = sharding.shard_documents(docs, 4, map_folder=folder)
+    shard_of = {r["virtual_slot"]: r["shard"] for r in first.collect()}
+    more = docs.union(spark.createDataFrame([(5000, "x" * 300), (5001, None)], docs.schema))
+    _, second = sharding.shard_documents(docs, 4, map_folder=folder)
+    assert {r["virtual_slot"]: r["shard"] for r in second.collect()} == shard_of
+    placed, third = sharding.shard_documents(more, 4, map_folder=folder)
+    assert [{r["version"] for r in m.collect()} for m in (first, second, third)] == [{1}, {2}, {3}]
+    kept = [shard_of[r["virtual_slot"]] == r["shard"] for r in third.collect() if r["virtual_slot"] in shard_of]
+    assert sum(kept) >= 0.95 * len(kept) and placed.count() == 2002
+    spark.createDataFrame([(9,)], "version int").write.parquet(f"{folder}/000000009-broken")
+    os.remove(f"{folder}/000000009-broken/_SUCCESS")  # a run that was interrupted
+    assert sharding.latest_slot_map(spark, folder).first()["version"] == 3
+    empty, last = sharding.shard_documents(docs.limit(0), 4, map_folder=folder)
+    assert empty.count() == last.count() == 0
+    assert sharding.shard_documents(docs, 4, map_folder=folder)[1].first()["version"] == 4
+
+
 def test_lines_of_many_sites_go(spark):
     own = [f"unique words of page {i} and some more of them to read" for i in range(40)]
     rows = [(i, f"All rights reserved\n{own[i]}\n  Seen on nine sites" if i % 20 < 9 else f"All rights reserved \n{own[i]}", f"s{i % 20}")
