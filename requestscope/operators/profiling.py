@@ -57,10 +57,8 @@ def crosstab_counts(df: DataFrame, row_col: str, col_col: str) -> DataFrame:
     """
     rows = df.where(F.col(row_col).isNotNull() & F.col(col_col).isNotNull())
     counts = rows.groupBy(row_col, col_col).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    # One row that lists the column values.
-    columns = counts.agg(F.collect_set(col_col).alias("_values"))
-    cells = counts.select(row_col).distinct().crossJoin(F.broadcast(columns)).select(
-        row_col, F.explode("_values").alias(col_col))
+    # The result has all these cells, so Spark picks a side to broadcast only if one is small.
+    cells = counts.select(row_col).distinct().crossJoin(counts.select(col_col).distinct())
     return cells.join(counts, [row_col, col_col], "left").fillna(0, ["count"])
 
 

@@ -4,7 +4,8 @@ A window ordered over a whole table runs in a single task.  These helpers
 split the order range into buckets, compute per-bucket totals (a table of
 ``groups x buckets`` rows, small by construction), turn those into bucket
 offsets, and finish with windows partitioned by bucket, so every task sees
-only its bucket.
+only its bucket.  Rows and offsets are joined on the key that the windows
+already shuffle by, so Spark may broadcast the offsets but never has to.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+HASH_BUCKET_BITS = 16  # 100 billion rows make buckets of about 1.5 million
 _B = "_rank_bucket"
 _BOUNDS = "_rank_bounds"
 
@@ -41,13 +43,13 @@ def running_totals(df: DataFrame, part_cols: Sequence[str], order_col: str, sum_
                                               .alias(f"_off_{c}") for c in sum_cols])
     inside = Window.partitionBy(*part_cols, _B).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     local = with_bucket.withColumns({f"_loc_{c}": F.sum(c).over(inside) for c in sum_cols})
-    out = local.join(F.broadcast(offsets), part_cols + [_B], "left")
+    out = local.join(offsets, part_cols + [_B], "left")
     return out.withColumns({f"cum_{c}": F.col(f"_loc_{c}") + F.col(f"_off_{c}") for c in sum_cols}) \
               .drop(_B, *[f"_loc_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
 
 
 def hash_row_number(df: DataFrame, part_cols: Sequence[str], hash_col: str,
-                    tiebreak_cols: Sequence[str] = (), bucket_bits: int = 8) -> DataFrame:
+                    tiebreak_cols: Sequence[str] = (), bucket_bits: int = HASH_BUCKET_BITS) -> DataFrame:
     """Add ``row_num`` (1-based) within each group, ordered by a 64-bit hash.
 
     The hash is uniform, so its top bits split the order range into equal
@@ -64,5 +66,5 @@ def hash_row_number(df: DataFrame, part_cols: Sequence[str], hash_col: str,
     offsets = totals.select(*part_cols, _B, F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
     inside = Window.partitionBy(*part_cols, _B).orderBy(*order)
     local = with_bucket.withColumn("_loc", F.row_number().over(inside))
-    out = local.join(F.broadcast(offsets), part_cols + [_B], "left")
+    out = local.join(offsets, part_cols + [_B], "left")
     return out.withColumn("row_num", (F.col("_loc") + F.col("_off")).cast("long")).drop(_B, "_loc", "_off")
