@@ -135,6 +135,24 @@ def test_rare_words_are_histories_of_their_own(spark, monkeypatch, shared):
     assert {r["doc_id"]: r["score"] for r in found} == pytest.approx(brute_katz(docs))
 
 
+def test_words_with_nearly_equal_hashes_are_counted_apart(spark, monkeypatch):
+    monkeypatch.setattr(katz, "SHARED_WORDS", 1)
+    monkeypatch.setattr(katz, "HOT_SHARE", 0.01)
+    names = [f"w{i}" for i in range(1_500_000)]
+    batch = Texts.of(pa.array([" ".join(names)]))
+    hashes = batch.hashes(*batch.words(), True)
+    # Two words that go to the same task and share the lower half of their hashes.
+    alike = (hashes >> np.uint64(32)) % np.uint64(4 * spark.sparkContext.defaultParallelism) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
+    order = np.argsort(alike)
+    at = np.flatnonzero(np.diff(alike[order]) == 0)[0]
+    seen, unseen = names[order[at]], names[order[at + 1]]
+    docs = [(1, f"{seen} a {seen} b", True), (2, f"{unseen} a", False)]
+    found = katz.score_texts(spark.createDataFrame(docs, "doc_id int, text string, training boolean")).collect()
+    assert {r["doc_id"]: r["n_known"] for r in found} == {1: 5, 2: 2}
+    total = 5 + 0.5 * 5
+    assert {r["doc_id"]: r["base_score"] for r in found}[2] == pytest.approx(sum(math.log10(c / total) for c in (0.5, 1.5, 1.5)))
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghijké"}
     rng = random.Random(8)
