@@ -153,6 +153,15 @@ def test_words_with_nearly_equal_hashes_are_counted_apart(spark, monkeypatch):
     assert {r["doc_id"]: r["base_score"] for r in found}[2] == pytest.approx(sum(math.log10(c / total) for c in (0.5, 1.5, 1.5)))
 
 
+def test_stored_counts_have_bounded_rows(spark, monkeypatch):
+    tables = {}
+    monkeypatch.setattr(katz, "stored", lambda df, purpose: tables.setdefault(purpose, df.persist()))
+    docs = [(i, f"a b w{i}", i % 5 != 1) for i in range(20_000)]
+    assert katz.score_texts(spark.createDataFrame(docs, "doc_id int, text string, training boolean")).count() == len(docs)
+    widest = tables["katz_counts"].selectExpr("max(size(docs))", "max(size(own))", "sum(size(docs))").first()
+    assert max(widest[:2]) <= 500 and widest[2] >= len(docs)
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghijké"}
     rng = random.Random(8)
