@@ -43,6 +43,20 @@ def test_cross_validation_gives_every_fold(features):
     assert [(f["fold"], f["n_rows"], f["n_attack"], f["f1"]) for f in folds] == [(i, 120, 40, 1.0) for i in range(5)]
 
 
+def test_folds_share_their_passes_over_the_rows(spark, features):
+    assigned = training.labelled_training_rows(features)
+
+    def jobs(folds):
+        tracker = spark.sparkContext.statusTracker()
+        before = max(tracker.getJobIdsForGroup(None))
+        assert training.cross_validate(assigned, SMALL, folds=folds) == [1.0] * folds
+        return max(tracker.getJobIdsForGroup(None)) - before
+
+    # A further fold selects features of its own, but needs no passes of its own for its three trees of three levels.
+    few = jobs(2)
+    assert jobs(5) - few < 3 * 3 * 3
+
+
 def test_sweep_picks_one_configuration(spark, features, scratch):
     useless = BoostConfig("useless", 1, 1, 0.3, 1.0, 1.0, min_gain=1e9)
     rows = training.hyperparameter_sweep(features, f"{scratch}/best", (useless, SMALL, BoostConfig("same", 3, 3, 0.3, 1.0, 1.0)))
