@@ -99,3 +99,7 @@ def test_replay_scores_like_a_message(spark, detector):
     from requestscope.functions.features import serving_history_defaults
     direct = scoring.score_requests(scoring.serving_feature_table(messages).withColumns(serving_history_defaults()), detector).collect()
     assert [r["prob_attack"] for r in direct] == [rows[1]["prob_attack"], rows[2]["prob_attack"]]
+
+
+def test_tasks_of_a_pass_stay_few():
+    assert [training.fit_partitions(n, 12) for n in (0, 40_000, 500_000, 5_000_000, 30_000_000)] == [1, 1, 10, 12, 60]
