@@ -69,6 +69,19 @@ def test_important_feature_ranks_first(detector):
     assert len(pairs) == 20 and max(pairs, key=lambda p: p[1])[0] == "query_special_chars"
 
 
+def test_legacy_detector_trains_on_distinct_patterns(spark, monkeypatch):
+    sizes, fit = [], training.Pipeline.fit
+    monkeypatch.setattr(training.Pipeline, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+    monkeypatch.setattr(training, "LEGACY_DETECTOR", BoostConfig("legacy", 2, 2, 0.3, 1.0, 1.0))
+    # One pattern is mostly attacks: only the weights tell that from the other, which is mostly normal.
+    rows = [(f"10.0.0.{i}", int(i % 10 < (9 if i % 2 else 2)), i % 2) for i in range(400)]
+    data = spark.createDataFrame(rows, "ip string, attack int, has_sql int").withColumns(
+        {c: F.lit(1) for c in training.LEGACY_FEATURES if c != "has_sql"})
+    result = training.train_legacy_detector(data)
+    assert sizes == [4] and result["n_test"] == 80
+    assert result["tp"] > result["fp"] > 0 and result["tn"] > result["fn"] > 0
+
+
 def requests(spark, rows):
     return spark.createDataFrame(rows, "timestamp string, ip string, method string, path string, query string, headers map<string,string>, body string")
 
