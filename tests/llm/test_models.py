@@ -162,6 +162,21 @@ def test_stored_counts_have_bounded_rows(spark, monkeypatch):
     assert max(widest[:2]) <= 500 and widest[2] >= len(docs)
 
 
+def test_frequent_words_are_dealt_by_a_short_place():
+    texts = pa.array([" ".join(f"w{i % 50}" for i in range(2000)), "w1 unknown"])
+    tokens = katz.Tokens(Texts.of(texts)).hashes
+    known = np.setdiff1d(tokens, katz.Tokens(Texts.of(pa.array(["unknown"]))).hashes[:1])
+    others = np.random.default_rng(1).integers(1, 1 << 63, 70_000).astype(np.uint64) * np.uint64(2)
+    words, none = np.union1d(known, others), np.array([], np.int64)
+    batch = pa.RecordBatch.from_pydict({"doc": [1, 2], "training": [True, True], "text": texts})
+    dealt = pa.Table.from_batches(katz._deal(4, katz.Frequent(words, np.ones(len(words), np.int64), none, none))([batch]))
+    found = katz._dealt_words(dealt)
+    place = np.searchsorted(words, known).astype(np.uint64)
+    assert place.max() >= 1 << 16 and set(found[found < katz.RARE]) == set(place)
+    assert len(found) == len(tokens) and (found >= katz.RARE).sum() == 1
+    assert len(dealt["words"].combine_chunks().flatten()) == 1  # whole hashes go along for rare words alone
+
+
 def test_languages_of_held_out_texts(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghijké"}
     rng = random.Random(8)
