@@ -35,6 +35,7 @@ DOUBLE_FEATURES = ("body_special_chars_ratio", "ip_attack_rate")
 LONG_FEATURES = ("ip_request_count", "request_freq_per_hour")
 
 PATH_DEPTH_CAP = 20
+_TIME, _HEADERS, _AGENT = "_client_time", "_header_map", "_user_agent"
 
 
 def _check(profile: str) -> None:
@@ -127,7 +128,7 @@ def distinct_keys(map_col: Column) -> Column:
 def last_value_of(map_col: Column, key: str) -> Column:
     """Value under an exact key, the last one when the key repeats."""
     matches = F.filter(F.map_entries(map_col), lambda e: e["key"] == F.lit(key))
-    return F.when(F.size(matches) > 0, F.element_at(matches, -1)["value"])
+    return F.try_element_at(matches, F.lit(-1))["value"]
 
 
 def header_shape(headers: Column, profile: str = "batch", parsed: bool = False) -> dict[str, Column]:
@@ -136,13 +137,17 @@ def header_shape(headers: Column, profile: str = "batch", parsed: bool = False)
     ``headers`` is JSON text unless ``parsed`` is true, in which case it is a
     ``map<string,string>`` (the request message form).
     """
-    _check(profile)
     m = headers if parsed else parse_header_json(headers)
+    return header_map_shape(m, last_value_of(m, "User-Agent"), profile, parsed)
+
+
+def header_map_shape(m: Column, agent: Column, profile: str = "batch", parsed: bool = False) -> dict[str, Column]:
+    """The same from the headers as a map and the User-Agent value in it."""
+    _check(profile)
     if parsed and profile == "serving":
         count = F.coalesce(F.size(m), F.lit(0))
     else:
         count = F.coalesce(F.size(F.array_distinct(F.map_keys(m))), F.lit(0))
-    agent = last_value_of(m, "User-Agent")
     tools = T.ATTACK_TOOLS if profile == "batch" else T.SERVING_ATTACK_TOOLS
     return {
         "header_count": F.greatest(count, F.lit(0)).cast("int"),
@@ -213,7 +218,10 @@ def request_features(df: DataFrame, profile: str = "batch", parsed_headers: bool
     features of unparseable timestamps instead of leaving them null.
     """
     _check(profile)
-    ts = F.col(ts_col) if ts_col else parse_client_time(F.col("timestamp"))
+    headers = F.col("headers") if parsed_headers else parse_header_json(F.col("headers"))
+    # Many features read the time, the headers and the agent.  As columns of their own they are parsed once a row.
+    df = df.withColumns({_TIME: F.col(ts_col) if ts_col else parse_client_time(F.col("timestamp")), _HEADERS: headers})
+    df = df.withColumn(_AGENT, last_value_of(F.col(_HEADERS), "User-Agent"))
     cols: dict[str, Column] = {}
     cols.update(path_shape(F.col("path"), profile))
     cols.update(path_encoding(F.col("path"), profile))
@@ -221,9 +229,9 @@ def request_features(df: DataFrame, profile: str = "batch", parsed_headers: bool
     cols.update(query_shape(F.col("query"), profile))
     cols["sql_injection_score"] = sql_injection_score(F.col("path"), F.col("query"))
     cols.update(body_shape(F.col("body")))
-    cols.update(header_shape(F.col("headers"), profile, parsed=parsed_headers))
-    cols.update(time_shape(ts, zero_when_null=(profile == "serving")))
-    return df.withColumns(cols)
+    cols.update(header_map_shape(F.col(_HEADERS), F.col(_AGENT), profile, parsed=parsed_headers))
+    cols.update(time_shape(F.col(_TIME), zero_when_null=(profile == "serving")))
+    return df.withColumns(cols).drop(_TIME, _HEADERS, _AGENT)
 
 
 def serving_history_defaults() -> dict[str, Column]:

@@ -3,7 +3,7 @@
 Client time text is accepted only as ``YYYY-MM-DD``, then ``T`` or one space,
 ``HH:MM:SS``, an optional fraction and an optional ``Z`` or ``±HH:MM``.  The
 written wall clock is kept and any offset is ignored; anything else,
-impossible dates included, becomes null.  Parsing is a regex test plus a
+impossible dates included, becomes null.  Parsing is one regex match plus a
 ``try_cast``, both native, and independent of the session time zone.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CLIENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
+CLIENT_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?)(Z|[+-]\d{2}:\d{2})?\z"
 
 # Access-log time: '01/Mar/2024:10:44:06 +0000'.
 ACCESS_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}:\d{2}:\d{2}) ([+-])(\d{2})(\d{2})\z"
@@ -23,10 +23,8 @@ MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun",
 
 def parse_client_time(col: Column) -> Column:
     """Client time text -> TIMESTAMP_NTZ wall clock, or null."""
-    date_part = F.regexp_extract(col, CLIENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(col, CLIENT_TIME_PATTERN, 2)
-    text = F.concat(date_part, F.lit(" "), time_part)
-    return F.when(col.rlike(CLIENT_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+    # Other text has no match, which gives an empty string and thus null.
+    return F.regexp_extract(col, CLIENT_TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def parse_access_time(col: Column) -> Column:

@@ -103,3 +103,15 @@ def test_response_and_label_encoding(spark):
     assert (out[0]["status_code"], out[0]["response_size"], out[0]["y"]) == (200, 1200.0, 1)
     assert (out[1]["status_code"], out[1]["response_size"], out[1]["response_time_ms"], out[1]["y"]) == (200, 0.0, 0.0, 0)
     assert out[2]["status_5xx"] == 1 and out[2]["response_time_ms"] == 0.0
+
+
+def test_headers_and_time_are_parsed_once_a_row(spark, capsys):
+    """Many features read them, but the plan that runs has one parser of each."""
+    rows = spark.createDataFrame([("2024-03-01T10:00:00.5+02:00", "/a", "", "", '{"User-Agent": "curl", "A": "1"}')],
+                                 "timestamp string, path string, query string, body string, headers string")
+    features = FT.request_features(rows)
+    found = features.first()
+    assert (found["hour"], found["header_count"], found["user_agent_length"], found["suspicious_headers"]) == (10, 2, 4, 1)
+    features.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1 and plan.count("regexp_extract(timestamp") == 1
