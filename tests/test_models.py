@@ -90,6 +90,7 @@ def test_cascade_types_detected_attacks_alone(spark, detector, features):
     types = features.where("label = 1").select("id", *DEPLOYED_FEATURES, F.when(F.col("id") % 2 == 0, "b").otherwise("a").alias("attack_type"))
     typer, indexer, holdout, _ = training.train_attack_typer(types, trees=2, depth=2)
     assert holdout.count() == 40 and indexer.labels == ["a", "b"]
+    assert typer.stages[-1].getCacheNodeIds()  # or each pass walks all trees from their roots
     quiet = ("2024-03-01T10:00:00Z", "10.0.0.1", "GET", "/a", "", {"User-Agent": "x"}, "")
     loud = (*quiet[:3], ATTACK["path"], ATTACK["query"], {}, "")
     rows = scoring.detect_and_classify(requests(spark, [quiet, loud, loud]), detector, typer, indexer.labels).collect()
