@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from requestscope.functions.features import CANDIDATE_FEATURES, DEPLOYED_FEATURES
 from requestscope.plans import scoring, training
+from requestscope.plans.preparation import selected_features, selected_outside
 from requestscope.plans.training import BoostConfig
 
 SMALL = BoostConfig("small", 3, 3, 0.3, 1.0, 1.0)
@@ -117,3 +118,10 @@ def test_replay_scores_like_a_message(spark, detector):
 
 def test_tasks_of_a_pass_stay_few():
     assert [training.fit_partitions(n, 12) for n in (0, 40_000, 500_000, 5_000_000, 30_000_000)] == [1, 1, 10, 12, 60]
+
+
+def test_holdouts_select_features_in_one_pass(features):
+    marked = features.withColumn("holdouts", (F.col("id") % 4).cast("int"))
+    chosen = selected_outside(marked, 2, k=7)
+    assert chosen == [selected_features(marked.where(F.col("holdouts").bitwiseAND(bit) == 0), k=7) for bit in (1, 2)]
+    assert chosen[0] != chosen[1]
