@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from requestscope.functions.features import CANDIDATE_FEATURES, DEPLOYED_FEATURES
+from requestscope.jobs import models
 from requestscope.plans import scoring, training
 from requestscope.plans.preparation import selected_features, selected_outside
 from requestscope.plans.training import BoostConfig
@@ -125,3 +126,13 @@ def test_holdouts_select_features_in_one_pass(features):
     chosen = selected_outside(marked, 2, k=7)
     assert chosen == [selected_features(marked.where(F.col("holdouts").bitwiseAND(bit) == 0), k=7) for bit in (1, 2)]
     assert chosen[0] != chosen[1]
+
+
+def test_models_share_their_rows_and_are_trained_once(spark, monkeypatch):
+    built, trained = [], []
+    monkeypatch.setattr(models, "path_exists", lambda spark, path: bool(trained))
+    monkeypatch.setattr(models, "_model_rows", lambda spark, tables: built.append(tables) or "rows")
+    monkeypatch.setattr(models, "saved_detector", lambda spark, tables, rows: trained.append(rows) or "detector")
+    monkeypatch.setattr(models, "saved_typer", lambda spark, tables, rows: trained.append(rows) or ("typer", "classes"))
+    assert models.saved_models(spark, "t") == models.saved_models(spark, "t") == ("detector", "typer", "classes")
+    assert built == ["t"] and trained == ["rows", "rows", None, None]
